@@ -1,0 +1,56 @@
+"""Dated history tables: Parquet partitioned by ``save_date``, one day replaced at a time.
+
+Replacing a day is a static overwrite of that one partition folder, so an empty result empties the
+day (a dynamic partition overwrite would keep the stale rows) and other days are never touched.
+A re-run repeats the same overwrite, which makes the replacement idempotent and lets a re-run
+repair a partial failure.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from slotcast.sources.fs import exists
+
+
+@dataclass(frozen=True)
+class ReplaceResult:
+    table: str
+    save_date: str
+    deleted: int
+    inserted: int
+
+
+def partition_path(table_path: str, save_date: str) -> str:
+    return f"{table_path.rstrip('/')}/save_date={save_date}"
+
+
+def read_history(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The whole history table with its declared schema (``save_date`` stays text)."""
+    if not exists(spark, table_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(table_path).select(*schema.fieldNames())
+
+
+def partition_rows(spark: SparkSession, table_path: str, save_date: str, schema: T.StructType) -> int:
+    path = partition_path(table_path, save_date)
+    if not exists(spark, path):
+        return 0
+    data = T.StructType([f for f in schema.fields if f.name != "save_date"])
+    return spark.read.schema(data).parquet(path).count()
+
+
+def replace_day(spark: SparkSession, rows: DataFrame, table: str, table_path: str, save_date: str,
+                schema: T.StructType) -> ReplaceResult:
+    """Replace partition ``save_date`` of the table by ``rows`` (which carry ``save_date`` or not)."""
+    before = partition_rows(spark, table_path, save_date, schema)
+    data_cols = [f.name for f in schema.fields if f.name != "save_date"]
+    obs = Observation(f"history_{table}_{save_date}")
+    out = rows.select(*data_cols).observe(obs, F.count(F.lit(1)).alias("n"))
+    out.write.mode("overwrite").parquet(partition_path(table_path, save_date))
+    inserted = int(obs.get.get("n", 0) or 0)
+    return ReplaceResult(table, save_date, before, inserted)
