@@ -93,3 +93,8 @@ def source_catalog_load(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB): the row count of every source table.
+SOURCE_CATALOG_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS \"rows\" FROM {name}" for name in SOURCE_SCHEMAS)
