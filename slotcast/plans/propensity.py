@@ -4,13 +4,19 @@ Each device's latest load gives the label ('Y' = 1, 'N' = 0, anything else unlab
 features: its segment tokens and opted-out menu tokens, hashed into a sparse vector. A logistic
 regression is trained with Spark ML (distributed gradient aggregation) on the labelled devices
 outside the held-out test ids, whose last hex digit is 0, 1 or 2, and every device is scored.
+
+Segment signals are sparse (a few thousand tokens, most weak), so the regularisation strength and
+its L1/L2 mix are chosen by a train/validation split of the training devices alone, scored by
+area under the ROC curve; the held-out ids play no part in training or model choice.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +25,10 @@ from slotcast.plans.profiles import latest_rows
 from slotcast.session import work_dir
 from slotcast.sources.catalog import Catalog
 
-HASH_FEATURES = 1 << 18
+# Segment and menu tokens number a few thousand, so collisions in this space stay rare.
+HASH_FEATURES = 1 << 15
+# Candidate (regParam, elasticNetParam) pairs for model selection.
+REGULARISATION_GRID = [(0.003, 0.5), (0.01, 0.5), (0.03, 0.5), (0.1, 0.0), (0.3, 0.0), (1.0, 0.0)]
 TEST_DIGITS = ("0", "1", "2")
 
 
@@ -39,11 +48,15 @@ def labelled_features(stb_info: DataFrame) -> DataFrame:
     return latest.select("stb_id", label.alias("label"), terms.alias("terms"))
 
 
-def opt_out_propensity(stb_info: DataFrame, reg: float = 0.01, iterations: int = 50) -> DataFrame:
+def opt_out_propensity(stb_info: DataFrame, iterations: int = 50, seed: int = 7) -> DataFrame:
     data = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_FEATURES, binary=True).transform(
-        labelled_features(stb_info))
+        labelled_features(stb_info)).persist()
     train = data.filter(F.col("label").isNotNull() & ~is_test_id(F.col("stb_id")))
-    fitted = LogisticRegression(maxIter=iterations, regParam=reg, elasticNetParam=0.0).fit(train)
+    lr = LogisticRegression(maxIter=iterations)
+    grid = [{lr.regParam: reg, lr.elasticNetParam: mix} for reg, mix in REGULARISATION_GRID]
+    search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+                                  evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
+    fitted = search.fit(train).bestModel
     # The model is stored in the shared work folder and scored from the stored copy, which carries
     # no training summary (and so no reference to the session) into the scoring tasks.
     path = work_dir(stb_info.sparkSession, "opt-out-model")
