@@ -86,21 +86,32 @@ def channel_on_day(slot: DataFrame, ctx: RunContext) -> DataFrame:
 def active_dates(slot: DataFrame, dates: DateRange, column: str = "save_date") -> DataFrame:
     """One row per (slot, date of the range on which it is active), as ``yyyyMMdd`` in ``column``.
 
-    Each slot evaluates the activity tests against the range's date list in-row (a parameter-sized
-    array, not a table), so no join or cross product is planned and only active pairs are emitted.
+    Each slot evaluates the two text-comparison tests against the range's date list in-row (a
+    parameter-sized array, not a table), so no join or cross product is planned and only active
+    pairs are emitted. The channel test can hold on at most one date, so it is evaluated once per
+    slot, outside the per-date lambda, and its date is added to the list.
     """
     d8s = dates.d8_list()
     if not d8s:
         return slot.limit(0).withColumn(column, F.lit(None).cast("string"))
     hms = dates.hms
-    s, e, n = F.col("start_dt"), F.col("end_dt"), F.col("nudge_id")
-    bounded = slot.filter(scan_bound(s, e, d8s[0] + "000000", d8s[-1] + "235959"))
+    s, e = F.col("start_dt"), F.coalesce(F.col("end_dt"), F.col("start_dt"))
+    bounded = slot.filter(scan_bound(s, F.col("end_dt"), d8s[0] + "000000", d8s[-1] + "235959"))
     day_list = F.array(*[F.lit(d) for d in d8s])
-    hits = F.filter(
-        day_list,
-        lambda d: is_active(s, e, n, F.concat(d, F.lit("000000")), F.concat(d, F.lit("235959")),
-                            F.concat(d, F.lit(hms)), d),
-    )
+
+    def text_tests(d):
+        ds, de, t = F.concat(d, F.lit("000000")), F.concat(d, F.lit("235959")), F.concat(d, F.lit(hms))
+        covers = (s <= ds) & (ds <= e)
+        starts = (s >= ds) & (s <= de) & (t < e)
+        return F.coalesce(covers | starts, F.lit(False))
+
+    start_day = F.substring(s, 1, 8)
+    channel = F.coalesce(
+        (F.col("nudge_id") == F.lit(CHANNEL_NUDGE_ID)) & is_compact_datetime(s) & F.array_contains(day_list, start_day),
+        F.lit(False))
+    hits = F.array_distinct(F.concat(
+        F.filter(day_list, text_tests),
+        F.when(channel, F.array(start_day)).otherwise(F.array().cast("array<string>"))))
     return bounded.withColumn(column, F.explode(hits))
 
 
