@@ -91,3 +91,18 @@ SELECT d.d8 AS save_date, count(a.slot_id) AS active_slots, coalesce(sum(f.seg_l
 FROM dates d LEFT JOIN active_d a ON a.save_date = d.d8 LEFT JOIN fan f ON f.slot_id = a.slot_id
 GROUP BY d.d8
 """
+
+# Metrics of a first nightly run into empty history tables.
+DAILY_POLICY_RUN_METRICS = ACTIVE_CTE + """,
+rows AS (SELECT count(*) AS n FROM active a JOIN slot_seg l ON l.slot_id = a.slot_id
+         JOIN seg g ON g.seg_id = l.seg_id AND g.del_yn = 'N' AND g.use_yn = 'Y'
+         LEFT JOIN slot_stb_model m ON m.slot_id = a.slot_id LEFT JOIN stb_model sm ON sm.stb_type = m.stb_type)
+SELECT 'selected' AS metric, n FROM rows
+UNION ALL SELECT 'written', n FROM rows
+UNION ALL SELECT 'slot_hist_deleted', 0
+UNION ALL SELECT 'slot_hist_inserted', count(*) FROM active
+UNION ALL SELECT 'slot_seg_hist_deleted', 0
+UNION ALL SELECT 'slot_seg_hist_inserted', count(*) FROM slot_seg WHERE slot_id IN (SELECT slot_id FROM active)
+UNION ALL SELECT 'slot_model_hist_deleted', 0
+UNION ALL SELECT 'slot_model_hist_inserted', count(*) FROM slot_stb_model WHERE slot_id IN (SELECT slot_id FROM active)
+"""

@@ -59,11 +59,15 @@ CASES = [
     ("slot_duration_stats", durations.run_slot_duration_stats, durations_sql.SLOT_DURATION_STATS, ()),
     ("placement_peak_overlap", durations.run_placement_peak_overlap, durations_sql.PLACEMENT_PEAK_OVERLAP, ()),
     ("source_catalog_load", catalog.source_catalog_load, catalog.SOURCE_CATALOG_COUNTS_SQL, ()),
+    ("policy_rows_date_range", policy.run_policy_rows_date_range, policy_sql.POLICY_ROWS_DATE_RANGE, ("txt",)),
+    ("snapshot_version_diff", daily.run_snapshot_version_diff, policy_sql.SNAPSHOT_VERSION_DIFF, ()),
+    ("replace_day_documents", daily.run_replace_day_documents, policy_sql.REPLACE_DAY_DOCUMENTS, ()),
+    ("daily_policy_run", daily.run_daily_policy_run, history_sql.DAILY_POLICY_RUN_METRICS, ()),
 ]
 
-HEAVY = {"history_backfill_range", "active_slot_daily_counts", "segment_pair_overlap"}
+HEAVY = {"history_backfill_range", "active_slot_daily_counts", "segment_pair_overlap", "policy_rows_date_range"}
 # The odd-rows copy has active slots whose documents cannot be built, so these jobs must refuse to run.
-REFUSED_ON_ODD = {"policy_run_restart"}
+REFUSED_ON_ODD = {"policy_run_restart", "snapshot_version_diff", "replace_day_documents", "daily_policy_run"}
 
 
 @pytest.mark.parametrize("name,fn,sql,json_cols", CASES, ids=[c[0] for c in CASES])
