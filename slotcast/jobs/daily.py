@@ -10,7 +10,8 @@
 
 A stopped run is repaired by running it again with the same clock: a complete version is reused,
 an incomplete one is rewritten before it can be published, and each history day is overwritten.
-The active slots are computed once per run and shared by the documents and the history copies.
+The active slots and their slot-level lookups, text and parsed extra information are computed once
+per run (persisted) and shared by the check, the documents and the history copies.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from slotcast.operators import schedule
 from slotcast.operators.targeting import active_segments
 from slotcast.plans import history
 from slotcast.plans.documents import document_column, policy_documents
-from slotcast.plans.policy import expand, slot_level
+from slotcast.plans.policy import expand_slot_level, slot_level
 from slotcast.session import configure, work_dir
 from slotcast.sources import snapshots
 from slotcast.sources.catalog import Catalog
@@ -39,12 +40,15 @@ class InvalidDocuments(ValueError):
     """Some policy row cannot be turned into a document; nothing was written."""
 
 
-def check_documents(cat: Catalog, active: DataFrame) -> None:
-    """Fails when a slot that yields policy rows has undecodable text or invalid extra information."""
-    lv = slot_level(cat, active).select("slot_id", "_items", "_ext_valid")
+def check_documents(cat: Catalog, slot_rows: DataFrame) -> None:
+    """Fails when a slot that yields policy rows has undecodable text or invalid extra information.
+
+    ``slot_rows`` carries the slot-level columns of ``slot_level``.
+    """
     targeted = cat["slot_seg"].join(active_segments(cat["seg"]).select("seg_id"), "seg_id", "left_semi")
-    bad = lv.filter(F.col("_items").isNull() | ~F.col("_ext_valid")).join(targeted, "slot_id", "left_semi")
-    found = bad.select("slot_id").limit(5).collect()
+    bad = slot_rows.filter(F.col("_items").isNull() | ~F.col("_ext_valid")).select("slot_id").join(
+        targeted, "slot_id", "left_semi")
+    found = bad.limit(5).collect()
     if found:
         raise InvalidDocuments("invalid documents for slots " + ", ".join(str(r.slot_id) for r in found))
 
@@ -59,9 +63,10 @@ def daily_policy_run(spark: SparkSession, cat: Catalog, ctx: RunContext, root: s
     for table in history.HISTORY_TABLES:
         metrics[f"{table}_deleted"] = 0
         metrics[f"{table}_inserted"] = 0
+    per_slot = slot_level(cat, active).persist()
     try:
-        check_documents(cat, active)
-        wide = expand(cat, active, ctx.stb_ver)
+        check_documents(cat, per_slot)
+        wide = expand_slot_level(cat, per_slot, ctx.stb_ver)
         docs = wide.select("slot_id", "seg_id", "stb_model", document_column(ctx).alias("doc"))
         version = None
         if "version" in steps:
@@ -85,6 +90,7 @@ def daily_policy_run(spark: SparkSession, cat: Catalog, ctx: RunContext, root: s
                 metrics[f"{table}_inserted"] = result.inserted
                 log.info("history %s %s: %d deleted, %d inserted", table, ctx.save_date, result.deleted, result.inserted)
     finally:
+        per_slot.unpersist()
         active.unpersist()
     return spark.createDataFrame(list(metrics.items()), "metric string, n bigint")
 

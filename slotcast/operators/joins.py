@@ -29,3 +29,23 @@ def small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     if size is not None and size <= limit:
         return F.broadcast(df)
     return df
+
+
+DEFAULT_SALT_BUCKETS = 32
+
+
+def skew_safe_join(big: DataFrame, other: DataFrame, key: str, spread_by: str,
+                   buckets: int = DEFAULT_SALT_BUCKETS, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Inner equi-join on ``key`` where one key value may hold a large share of ``big``'s rows.
+
+    When ``other`` fits the broadcast bound it is broadcast and no key is ever gathered in one task.
+    Otherwise ``big`` rows get a salt from a hash of ``spread_by`` and ``other`` is replicated once per
+    salt value, so each key's rows of ``big`` are split over ``buckets`` tasks; the result is the
+    same as the plain join.
+    """
+    size = estimated_bytes(other)
+    if size is not None and size <= limit:
+        return big.join(F.broadcast(other), key, "inner")
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(copies, [key, "_salt"], "inner").drop("_salt")

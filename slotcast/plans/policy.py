@@ -55,7 +55,11 @@ def slot_level(cat: Catalog, active: DataFrame) -> DataFrame:
 
 def expand(cat: Catalog, active: DataFrame, stb_ver: str) -> DataFrame:
     """Fan the slot-level rows out by active segment link and device model; every column kept."""
-    slots = slot_level(cat, active)
+    return expand_slot_level(cat, slot_level(cat, active), stb_ver)
+
+
+def expand_slot_level(cat: Catalog, slots: DataFrame, stb_ver: str) -> DataFrame:
+    """``expand`` for rows already carrying the slot-level columns of ``slot_level``."""
     segs = small(active_segments(cat["seg"]).select("seg_id", "seg_name"))
     rows = slots.join(cat["slot_seg"], "slot_id", "inner").join(segs, "seg_id", "inner")
     models = small(cat["stb_model"].select(F.col("stb_type").alias("_mtype"), F.col("model").alias("stb_model")))

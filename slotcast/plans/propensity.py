@@ -57,8 +57,8 @@ def opt_out_propensity(stb_info: DataFrame, iterations: int = 50, seed: int = 7)
     search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
                                   evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
     fitted = search.fit(train).bestModel
-    # The model is stored in the shared work folder and scored from the stored copy, which carries
-    # no training summary (and so no reference to the session) into the scoring tasks.
+    # Scoring uses a stored copy of the model: it carries no training summary, and so no reference
+    # to the session, into the scoring tasks.
     path = work_dir(stb_info.sparkSession, "opt-out-model")
     fitted.write().save(path)
     scored = LogisticRegressionModel.load(path).transform(data)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,8 +49,6 @@ def replace_day(spark: SparkSession, rows: DataFrame, table: str, table_path: st
     """Replace partition ``save_date`` of the table by ``rows`` (which carry ``save_date`` or not)."""
     before = partition_rows(spark, table_path, save_date, schema)
     data_cols = [f.name for f in schema.fields if f.name != "save_date"]
-    obs = Observation(f"history_{table}_{save_date}")
-    out = rows.select(*data_cols).observe(obs, F.count(F.lit(1)).alias("n"))
-    out.write.mode("overwrite").parquet(partition_path(table_path, save_date))
-    inserted = int(obs.get.get("n", 0) or 0)
+    rows.select(*data_cols).write.mode("overwrite").parquet(partition_path(table_path, save_date))
+    inserted = partition_rows(spark, table_path, save_date, schema)
     return ReplaceResult(table, save_date, before, inserted)

@@ -18,7 +18,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.sources.fs import exists, list_names, read_text, write_text_atomically
@@ -50,15 +50,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, name: str, stamp: str,
                   fmt: str = "parquet", options: dict | None = None) -> Version:
-    """Writes ``df`` completely as version ``name-stamp`` (duplicates kept, no key) and counts it."""
+    """Writes ``df`` completely as version ``name-stamp`` (duplicates kept, no key) and counts what was
+    written, from the written files (Parquet answers from its footers)."""
     version = version_name(name, stamp)
     path = version_path(root, version)
     if is_complete(spark, path):
         return Version(name, version, path, read_version(spark, path, fmt).count())
-    obs = Observation(f"snapshot_{uuid.uuid4().hex[:8]}")
-    out = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    out.write.mode("overwrite").options(**(options or {})).format(fmt).save(path)
-    return Version(name, version, path, int(obs.get.get("n", 0) or 0))
+    df.write.mode("overwrite").options(**(options or {})).format(fmt).save(path)
+    return Version(name, version, path, read_version(spark, path, fmt).count())
 
 
 def write_keyed_version(spark: SparkSession, df: DataFrame, key: str, order_by: str, root: str, name: str,
