@@ -131,6 +131,17 @@ def replace_day_documents(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(y)
 
 
+def store_day_documents(spark: SparkSession, fresh: DataFrame, table_path: str) -> DataFrame:
+    """The sink form of ``replace_day_documents``: a document table partitioned by (stb_ver, log_time)
+    in which the partitions present in ``fresh`` are overwritten and all others are left as they are.
+    Returns the stored table."""
+    y = document_fields(fresh).select("slot_id", "seg_id", "stb_model", "doc", "stb_ver", "log_time")
+    (y.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("stb_ver", "log_time").parquet(table_path))
+    return spark.read.schema("slot_id bigint, seg_id bigint, stb_model string, doc string, stb_ver string, "
+                             "log_time string").option("basePath", table_path).parquet(table_path)
+
+
 def run_replace_day_documents(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     cat = Catalog(spark, source)
     ctx0 = RunContext.of(as_of, 0)

@@ -54,7 +54,7 @@ def opt_out_propensity(stb_info: DataFrame, iterations: int = 50, seed: int = 7)
     train = data.filter(F.col("label").isNotNull() & ~is_test_id(F.col("stb_id")))
     lr = LogisticRegression(maxIter=iterations)
     grid = [{lr.regParam: reg, lr.elasticNetParam: mix} for reg, mix in REGULARISATION_GRID]
-    search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+    search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.8, seed=seed, parallelism=3,
                                   evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
     fitted = search.fit(train).bestModel
     # Scoring uses a stored copy of the model: it carries no training summary, and so no reference

@@ -120,3 +120,18 @@ def test_merge_same_batch_twice_changes_nothing(spark, sf001):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     full = device_profiles(stb, ctx, keep_seq=True)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, full.select(*once.columns).collect()))
+
+
+def test_stored_day_documents_replace_only_their_day(spark, sf001, scratch):
+    cat = Catalog(spark, sf001)
+    ctx0, ctx1 = RunContext.of("2024-02-15 09:05:32", 0), RunContext.of("2024-02-15 09:05:32", 1)
+    table = f"{scratch}/docs"
+    daily.store_day_documents(spark, policy_documents(cat, ctx0), table)
+    daily.store_day_documents(spark, policy_documents(cat, ctx1), table)
+    fresh = policy_documents(cat, ctx1.shifted(hours=2))
+    stored = daily.store_day_documents(spark, fresh, table)
+    want = daily.replace_day_documents(policy_documents(cat, ctx0).unionByName(policy_documents(cat, ctx1)), fresh)
+    stored_docs = sorted(r.doc for r in stored.collect())
+    assert stored_docs == sorted(r.doc for r in want.collect())
+    again = daily.store_day_documents(spark, fresh, table)
+    assert sorted(r.doc for r in again.collect()) == stored_docs
