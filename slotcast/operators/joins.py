@@ -14,7 +14,7 @@ def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of the optimised plan, from file sizes and statistics; no job runs."""
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size.toString())
+        return size if isinstance(size, int) else int(size.toString())
     except Exception:
         return None
 

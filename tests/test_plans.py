@@ -38,3 +38,15 @@ def test_no_python_or_cartesian(spark, sf001, build):
 def test_latest_load_is_partially_aggregated(spark, sf001):
     text = plan_text(profiles.run_latest_device_rows(spark, sf001))
     assert "partial_max" in text and "Window" not in text
+
+
+def test_lookups_broadcast_by_size_check_not_by_default_threshold(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(policy.run_policy_rows(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # segments, models, templates, placements, kinds, targets and display policies are broadcast;
+    # the two link tables, which grow with the data, are joined by sort-merge on slot_id
+    assert text.count("BroadcastHashJoin") == 7
+    assert text.count("SortMergeJoin") == 2
