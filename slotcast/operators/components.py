@@ -1,8 +1,9 @@
 """Connected components of a bipartite graph (items linked through shared hubs), as DataFrames.
 
-Min-label propagation: every item starts with its own id; each round a hub takes the smallest label
-of its items and an item the smallest label of its hubs. A round is two aggregations that combine
-map-side, so a hub linked to a third of all items costs one partial minimum per task. Labels are
+Min-label propagation with pointer jumping: every item starts with its own id; each round a hub takes
+the smallest label of its items, an item the smallest label of its hubs, and then the label of its
+label. The hub and item minima are aggregations that combine map-side, so a hub linked to a third
+of all items costs one partial minimum per task. Labels are
 checkpointed to the shared checkpoint folder every round, which keeps the lineage short and lets a
 lost executor recompute at most one round. The loop ends when no label changes; the final label is
 the smallest item id in the component.
@@ -25,9 +26,14 @@ def connected_components(edges: DataFrame, item: str, hub: str, max_rounds: int
     for _ in range(max_rounds):
         hub_min = e.join(labels, "_i").groupBy("_h").agg(F.min("_l").alias("_hl"))
         pulled = e.join(small(hub_min), "_h").groupBy("_i").agg(F.min("_hl").alias("_nl"))
-        nxt = labels.join(pulled, "_i", "left").select(
-            "_i", F.least(F.col("_l"), F.coalesce(F.col("_nl"), F.col("_l"))).alias("_l"),
-            (F.coalesce(F.col("_nl"), F.col("_l")) < F.col("_l")).alias("_moved")).checkpoint()
+        stepped = labels.join(pulled, "_i", "left").select(
+            "_i", F.col("_l").alias("_old"), F.least(F.col("_l"), F.coalesce(F.col("_nl"), F.col("_l"))).alias("_l"))
+        # Pointer jumping: a label is itself an item of the same component, so an item may also take
+        # its label's label. Chains then shorten geometrically instead of by one hop per round.
+        via = stepped.select(F.col("_i").alias("_j"), F.col("_l").alias("_jl"))
+        jumped = stepped.join(via, F.col("_l") == F.col("_j"), "left").select(
+            "_i", "_old", F.least(F.col("_l"), F.coalesce(F.col("_jl"), F.col("_l"))).alias("_l"))
+        nxt = jumped.select("_i", "_l", (F.col("_l") < F.col("_old")).alias("_moved")).checkpoint()
         moved = nxt.filter("_moved").count()
         labels = nxt.select("_i", "_l")
         if moved == 0:

@@ -126,3 +126,13 @@ def test_lookalike_scores_only_non_members(spark, sf001):
     members = {r.stb_id for r in prof.filter(F.array_contains("seg_ids", str(seed.seed_seg_id))).collect()}
     got = out.collect()
     assert got and not (members & {r.stb_id for r in got}) and all(r.score > 0 for r in got)
+
+
+def test_components_on_a_long_chain(spark):
+    from slotcast.operators.components import connected_components
+    # a chain 1-2-3-...-n through hubs shared by neighbours, plus a separate pair
+    n = 200
+    rows = [(i, i) for i in range(1, n + 1)] + [(i + 1, i) for i in range(1, n)] + [(1000, 999), (1001, 999)]
+    edges = spark.createDataFrame(rows, "item long, hub long")
+    got = {r.item: r.label for r in connected_components(edges, "item", "hub").collect()}
+    assert got == {**{i: 1 for i in range(1, n + 1)}, 1000: 1000, 1001: 1000}
