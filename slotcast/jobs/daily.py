@@ -27,8 +27,9 @@ from slotcast.operators.targeting import active_segments
 from slotcast.plans import history
 from slotcast.plans.documents import document_column, policy_documents
 from slotcast.plans.policy import expand_slot_level, slot_level
+from slotcast.schemas import history_schema
 from slotcast.session import configure, work_dir
-from slotcast.sources import snapshots
+from slotcast.sources import history_store, snapshots
 from slotcast.sources.catalog import Catalog
 
 log = logging.getLogger("slotcast.daily")
@@ -83,9 +84,9 @@ def daily_policy_run(spark: SparkSession, cat: Catalog, ctx: RunContext, root: s
             for table, frame in frames.items():
                 if table not in steps:
                     continue
-                result = history.history_store.replace_day(
+                result = history_store.replace_day(
                     spark, frame, table, f"{root}/{table}", ctx.save_date,
-                    history.history_schema(history.HISTORY_TABLES[table]))
+                    history_schema(history.HISTORY_TABLES[table]))
                 metrics[f"{table}_deleted"] = result.deleted
                 metrics[f"{table}_inserted"] = result.inserted
                 log.info("history %s %s: %d deleted, %d inserted", table, ctx.save_date, result.deleted, result.inserted)
