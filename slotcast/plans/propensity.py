@@ -7,7 +7,9 @@ outside the held-out test ids, whose last hex digit is 0, 1 or 2, and every devi
 
 Segment signals are sparse (a few thousand tokens, most weak), so the regularisation strength and
 its L1/L2 mix are chosen by a train/validation split of the training devices alone, scored by
-area under the ROC curve; the held-out ids play no part in training or model choice.
+area under the ROC curve; the held-out ids play no part in training or model choice. The features
+are spread over one partition per core before training, since every optimiser iteration is a pass
+over them.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def labelled_features(stb_info: DataFrame) -> DataFrame:
 
 def opt_out_propensity(stb_info: DataFrame, iterations: int = 50, seed: int = 7) -> DataFrame:
     data = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_FEATURES, binary=True).transform(
-        labelled_features(stb_info)).persist()
+        labelled_features(stb_info)).repartition(stb_info.sparkSession.sparkContext.defaultParallelism).persist()
     train = data.filter(F.col("label").isNotNull() & ~is_test_id(F.col("stb_id")))
     lr = LogisticRegression(maxIter=iterations)
     grid = [{lr.regParam: reg, lr.elasticNetParam: mix} for reg, mix in REGULARISATION_GRID]

@@ -67,3 +67,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run's written tables, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/slotcast/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def start_with_state_partitions(spark: SparkSession, state_partitions: int | None, start):
+    """Runs ``start()`` with ``state_partitions`` shuffle partitions for the stream's stateful operator.
+
+    The count is fixed in the checkpoint when a stream first starts; the session's own setting is
+    restored afterwards.
+    """
+    if not state_partitions:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotcast.context import RunContext
 from slotcast.plans.profiles import normalise
 from slotcast.schemas import DEVICE_PROFILE_COLUMNS, SOURCE_SCHEMAS
+from slotcast.session import start_with_state_partitions
 from slotcast.sources.fs import exists, list_names
 
 
@@ -73,7 +74,7 @@ def compact(spark: SparkSession, table: str, upto: int) -> None:
 
 
 def start_profile_upsert(loads: DataFrame, ctx: RunContext, table: str, checkpoint: str,
-                         compact_every: int = 20) -> StreamingQuery:
+                         compact_every: int = 20, state_partitions: int | None = None) -> StreamingQuery:
     spark = loads.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -82,8 +83,9 @@ def start_profile_upsert(loads: DataFrame, ctx: RunContext, table: str, checkpoi
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, table, batch_id)
 
-    return (latest_per_device(loads).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(upsert).start())
+    writer = (latest_per_device(loads).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    return start_with_state_partitions(spark, state_partitions, writer.start)
 
 
 def read_profile_table(spark: SparkSession, table: str) -> DataFrame:
@@ -94,8 +96,8 @@ def read_profile_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def upsert_until_caught_up(loads: DataFrame, ctx: RunContext, table: str, checkpoint: str,
-                           compact_every: int = 20) -> DataFrame:
-    q = start_profile_upsert(loads, ctx, table, checkpoint, compact_every)
+                           compact_every: int = 20, state_partitions: int | None = None) -> DataFrame:
+    q = start_profile_upsert(loads, ctx, table, checkpoint, compact_every, state_partitions)
     try:
         q.processAllAvailable()
     finally:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slotcast.functions.lists import split_id_list
+from slotcast.session import start_with_state_partitions
 from slotcast.sources.fs import exists, list_names
 
 DELTA_SCHEMA = "seg_token string, delta long"
@@ -72,7 +73,8 @@ def read_counts(spark: SparkSession, table: str, before: int | None = None) -> D
     return spark.read.parquet(f"{table}/v={versions[-1]:012d}")
 
 
-def start_segment_counts(loads: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def start_segment_counts(loads: DataFrame, table: str, checkpoint: str,
+                         state_partitions: int | None = None) -> StreamingQuery:
     spark = loads.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -81,12 +83,14 @@ def start_segment_counts(loads: DataFrame, table: str, checkpoint: str) -> Strea
         counts = merged.groupBy("seg_token").agg(F.sum("delta").alias("devices")).filter(F.col("devices") > 0)
         counts.write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
 
-    return (token_deltas(loads).writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint).foreachBatch(apply).start())
+    writer = (token_deltas(loads).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(apply))
+    return start_with_state_partitions(spark, state_partitions, writer.start)
 
 
-def count_until_caught_up(loads: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    q = start_segment_counts(loads, table, checkpoint)
+def count_until_caught_up(loads: DataFrame, table: str, checkpoint: str,
+                          state_partitions: int | None = None) -> DataFrame:
+    q = start_segment_counts(loads, table, checkpoint, state_partitions)
     try:
         q.processAllAvailable()
     finally:
