@@ -27,7 +27,7 @@ from slotcast.llm.words import NOT_SPACE, column_words, mix, shingles
 from slotcast.operators.components import connected_components
 
 #: The class table has 2 to this power cells of one byte.
-CELL_BITS = 24
+CELL_BITS = 25
 #: Sets compared in one task at once; larger candidate groups are compared block against block.
 BLOCK_SETS = 512
 COLUMNS = 4096

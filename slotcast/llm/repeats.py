@@ -25,7 +25,7 @@ LENGTH = 400
 TABLE_BITS = 27
 SLICE_BITS = 16
 #: Bytes of surrounding text whose suffixes are sorted at once, in whole groups.
-SORT_BYTES = 2 << 20
+SORT_BYTES = 1 << 20
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -38,7 +38,11 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def _anchors(column: pa.Array, length: int) -> Iterator[tuple]:
-    """Text number, place and hash of every anchor, chunk by chunk, with the chunk's bytes and bounds."""
+    """Anchors chunk by chunk: text number, hash, start and end of the surroundings, a hash of these.
+
+    The surroundings hold every string of `length` bytes that has the anchor's piece inside. Bytes and
+    bounds of the chunk's texts come last.
+    """
     piece = length // 2
     width = length - piece + 1
     data, offsets = column_bytes(column)
@@ -60,22 +64,22 @@ def _anchors(column: pa.Array, length: int) -> Iterator[tuple]:
         places = np.flatnonzero((order == _sliding(lowest, width, np.maximum)) & ~crossing)
         texts = np.searchsorted(bounds, places, side="right") - 1
         long = np.diff(bounds)[texts] >= length
-        yield first, texts[long], places[long], hashes[places[long]], part, bounds, sums, inverse
+        texts, places = texts[long], places[long]
+        low = np.maximum(places - (length - piece), bounds[texts])
+        high = np.minimum(places + length, bounds[texts + 1])
+        content = mix(((sums[high] - sums[low]) * inverse[low]) ^ (high - low).astype(np.uint64))
+        yield first, texts, hashes[places], low, high, content, part, bounds
 
 
 def _pieces(length: int):
-    """(piece, node, times in the text) of every anchor."""
+    """Piece, content of the surroundings and place (a hash) of every anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, texts, _, hashes, *_rest in _anchors(batch.column(1), length):
-                order = np.lexsort((hashes, texts))
-                texts, hashes = texts[order], hashes[order]
-                new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])])
-                                     ) if len(texts) else np.empty(0, np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[new].view(np.int64)), pa.array(nodes[first + texts[new]]),
-                    pa.array(np.diff(np.append(new, len(texts))))], ["piece", "node", "times"])
+            nodes = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+            for first, texts, hashes, low, _, content, _, bounds in _anchors(batch.column(1), length):
+                place = mix(nodes[first + texts] + (low - bounds[texts]).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.view(np.int64)) for x in (hashes, content, place)], ["piece", "content", "place"])
     return run
 
 
@@ -99,14 +103,18 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def repeated_pieces(texts: DataFrame, length: int) -> np.ndarray:
-    """Bit table of the pieces that occur in two texts, or twice in one."""
-    found = texts.mapInArrow(_pieces(length), "piece long, node long, times long").groupBy("piece").agg(
-        F.min("node").alias("first"), F.max("node").alias("last"), F.max("times").alias("times")
-    ).filter("first < last or times > 1")
+def piece_tables(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the pieces that stand in several places, and of those with different surroundings."""
+    found = saved(texts.mapInArrow(_pieces(length), "piece long, content long, place long").groupBy("piece").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"),
+        (F.min("content") < F.max("content")).alias("mixed")).filter("first < last").select("piece", "mixed"), "pieces")
+    return _bit_table(found), _bit_table(found.filter("mixed"))
+
+
+def _bit_table(pieces: DataFrame) -> np.ndarray:
     cell = F.shiftrightunsigned("piece", 64 - TABLE_BITS)
-    cells = found.select(F.shiftright(cell, SLICE_BITS).cast("int").alias("slice"),
-                         cell.bitwiseAND(F.lit((1 << SLICE_BITS) - 1)).cast("int").alias("cell")).distinct()
+    cells = pieces.select(F.shiftright(cell, SLICE_BITS).cast("int").alias("slice"),
+                          cell.bitwiseAND(F.lit((1 << SLICE_BITS) - 1)).cast("int").alias("cell"))
     packed = cells.repartition("slice").sortWithinPartitions("slice").mapInArrow(_bits, "slice int, bits binary")
     table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
     size = 1 << (SLICE_BITS - 3)
@@ -115,47 +123,25 @@ def repeated_pieces(texts: DataFrame, length: int) -> np.ndarray:
     return table
 
 
-def _surroundings(table, length: int, whole: bool):
-    """The text around every anchor whose piece is repeated.
+def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cell = hashes >> np.uint64(64 - TABLE_BITS)
+    return (table[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
-    With `whole`, text that a task meets in several places is repeated throughout: those places are
-    reported at once (`data` null), and only the first is compared with the rest. Equal texts are then
-    met once.
-    """
+
+def _surroundings(repeated, mixed, length: int):
+    """Surroundings of every anchor whose piece is repeated, with their text only if they differ by place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
-            seen: set[int] = set()
-            for first, texts, places, hashes, part, bounds, sums, inverse in _anchors(batch.column(1), length):
-                cell = hashes >> np.uint64(64 - TABLE_BITS)
-                hit = (table.value[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
-                fresh = np.array([int(nodes[first + t]) not in seen for t in range(len(bounds) - 1)], bool)
-                seen.update(nodes[first:first + len(bounds) - 1].tolist())
-                _, once = np.unique(nodes[first:first + len(bounds) - 1], return_index=True)
-                single = np.zeros(len(bounds) - 1, bool)
-                single[once] = True
-                if whole:
-                    hit &= (fresh & single)[texts]
-                texts, places, hashes = texts[hit], places[hit], hashes[hit]
-                low = np.maximum(places - (length - length // 2), bounds[texts])
-                high = np.minimum(places + length, bounds[texts + 1])
-                send = np.ones(len(places), bool)
-                known = np.zeros(len(places), bool)
-                if whole and len(places):
-                    content = mix((sums[high] - sums[low]) * inverse[low]) + (high - low).astype(np.uint64)
-                    new = np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
-                    values, index, times = np.unique(content[new], return_index=True, return_counts=True)
-                    known = new & (times[np.searchsorted(values, content)] > 1)
-                    # Anchors of the same place all go on: each piece compares other strings in it.
-                    send = np.isin(low, low[new][index])
-                rows = [(i, True) for i in np.flatnonzero(known)] + [(i, False) for i in np.flatnonzero(send)]
-                at = np.array([i for i, _ in rows], np.int64)
+            nodes, ids = batch.column(0), batch.column(2)
+            for first, texts, hashes, low, high, content, part, bounds in _anchors(batch.column(1), length):
+                hit = _marked(repeated.value, hashes)
+                texts, hashes, low, high, content = (x[hit] for x in (texts, hashes, low, high, content))
+                rows, starts = pa.array(first + texts), bounds[texts]
+                data = [part[a:b].tobytes() if m else None for a, b, m in zip(low, high, _marked(mixed.value, hashes))]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[at].view(np.int64)), pa.array(nodes[first + texts[at]]),
-                    pa.array(ids[first + texts[at]], pa.int64(), from_pandas=True), pa.array(low[at] - bounds[texts[at]]),
-                    pa.array(high[at] - bounds[texts[at]]),
-                    pa.array([None if done else part[low[i]:high[i]].tobytes() for i, done in rows], pa.binary())],
-                    ["piece", "node", "id", "start", "end", "data"])
+                    pa.array(hashes.view(np.int64)), pa.array(content.view(np.int64)), nodes.take(rows), ids.take(rows),
+                    pa.array(low - starts), pa.array(high - starts), pa.array(data, pa.binary())],
+                    ["piece", "content", "node", "id", "start", "end", "data"])
     return run
 
 
@@ -180,50 +166,79 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _repeated_spans(length: int, keep_first: bool):
-    """Spans of each text that are covered by repeated strings; rows come sorted by piece."""
-    def spans(rows: list[tuple]) -> pa.RecordBatch:
-        rows = [r for r in rows if len(r[4]) >= length]
+    """Spans of each text that are covered by repeated strings; rows come sorted by piece.
+
+    Equal surroundings in several places are repeated throughout. One of each stays for comparison, and
+    only where a piece has different ones are their suffixes sorted.
+    """
+    def suffix_spans(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
         sizes = np.array([len(r[4]) for r in rows], np.int64)
-        out: list[tuple[int, int, int]] = []
-        if len(rows) > 1:
-            ranks = suffix_ranks(np.frombuffer(b"".join(r[4] for r in rows), np.uint8), length)
-            owner = np.repeat(np.arange(len(rows)), sizes)
-            within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            starts = np.flatnonzero(within <= sizes[owner] - length)
-            # Texts stand in the order of their smallest ids.
-            first_id: dict[int, int] = {}
-            for _, node, own, *_rest in rows:
-                first_id[node] = min(first_id.get(node, 2**63 - 1), 2**63 - 1 if own is None else own)
-            place_of = {node: i for i, node in enumerate(sorted(first_id, key=lambda n: (first_id[n], n)))}
-            text = np.array([place_of[r[1]] for r in rows], np.int64)[owner[starts]]
-            position = text << 40 | (np.array([r[3] for r in rows], np.int64)[owner[starts]] + within[starts])
-            order = np.argsort(ranks[starts], kind="stable")
-            ranked, placed = ranks[starts][order], position[order]
-            heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-            times = np.diff(np.append(heads, len(ranked)))
-            earliest = np.repeat(np.minimum.reduceat(placed, heads), times)
-            latest = np.repeat(np.maximum.reduceat(placed, heads), times)
-            repeated = np.zeros(len(starts), bool)
-            repeated[order] = (placed != earliest) if keep_first else (earliest != latest)
-            found = starts[repeated]
-            cut = np.flatnonzero((np.diff(found) != 1) | (np.diff(owner[found]) != 0))
-            for low, high in zip(found[np.append(0, cut + 1)], found[np.append(cut, len(found) - 1)]) if len(found) else ():
-                row = rows[owner[low]]
-                out.append((row[1], row[3] + int(within[low]), row[3] + int(within[high]) + length))
-        return pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(3)],
-                                          ["node", "start", "end"])
+        ranks = suffix_ranks(np.frombuffer(b"".join(r[4] for r in rows), np.uint8), length)
+        owner = np.repeat(np.arange(len(rows)), sizes)
+        within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        starts = np.flatnonzero(within <= sizes[owner] - length)
+        texts = {key: i for i, key in enumerate(sorted({r[:2] for r in rows}))}
+        text = np.array([texts[r[:2]] for r in rows], np.int64)[owner[starts]]
+        position = text << 40 | (np.array([r[2] for r in rows], np.int64)[owner[starts]] + within[starts])
+        order = np.argsort(ranks[starts], kind="stable")
+        ranked, placed = ranks[starts][order], position[order]
+        heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        times = np.diff(np.append(heads, len(ranked)))
+        earliest = np.repeat(np.minimum.reduceat(placed, heads), times)
+        latest = np.repeat(np.maximum.reduceat(placed, heads), times)
+        repeated = np.zeros(len(starts), bool)
+        repeated[order] = (placed != earliest) if keep_first else (earliest != latest)
+        found = starts[repeated]
+        cut = np.flatnonzero((np.diff(found) != 1) | (np.diff(owner[found]) != 0))
+        for low, high in zip(found[np.append(0, cut + 1)], found[np.append(cut, len(found) - 1)]) if len(found) else ():
+            row = rows[owner[low]]
+            yield row[1], row[2] + int(within[low]), row[2] + int(within[high]) + length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held, piece = [], 0, None
+        out: list[tuple[int, int, int]] = []
+        waiting: list[tuple] = []
+        group: dict[int, list] = {}
+        piece = None
+
+        def close_group() -> None:
+            alone = []
+            for own in group.values():
+                if own[1]:
+                    out.extend([] if keep_first else [(own[0][1], own[0][2], own[0][3])])
+                alone.append(own[0])
+            if len(alone) > 1 and all(r[4] is not None for r in alone):
+                waiting.extend(alone)
+            group.clear()
+
+        def flush() -> pa.RecordBatch:
+            out.extend(suffix_spans(waiting) if waiting else ())
+            waiting.clear()
+            batch = pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(3)],
+                                               ["node", "start", "end"])
+            out.clear()
+            return batch
+
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-                if row[0] != piece and held > SORT_BYTES:
-                    yield spans(rows)
-                    rows, held = [], 0
-                piece = row[0]
-                rows.append(row)
-                held += len(row[4])
-        yield spans(rows)
+            for own, content, node, first, start, end, data in zip(
+                    *(batch.column(i).to_pylist() for i in range(7)), strict=True):
+                if own != piece:
+                    close_group()
+                    piece = own
+                    if len(waiting) * 2 * length > SORT_BYTES or len(out) > 50_000:
+                        yield flush()
+                if end - start < length:
+                    continue
+                # Texts stand in the order of their smallest ids.
+                row = (2**63 - 1 if first is None else first, node, start, end, data)
+                same = group.get(content)
+                if same is None:
+                    group[content] = [row, False]
+                elif same[0][1:3] != (node, start):
+                    early, late = sorted((same[0], row), key=lambda r: r[:3])
+                    group[content] = [early, True]
+                    out.append(late[1:4])
+        close_group()
+        yield flush()
     return run
 
 
@@ -265,15 +280,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     """
     spark = docs.sparkSession
     rows = docs.select(F.struct(*keep).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("node"), "text")
-    texts = rows.select("node", "text", "id")
-    table = spark.sparkContext.broadcast(repeated_pieces(texts, length))
-    around = saved(texts.mapInArrow(_surroundings(table, length, not keep_first), (
-        "piece long, node long, id long, start long, end long, data binary")), "repeats")
-    compared = around.filter("data is not null").select("piece", "node", "id", "start", "data").repartition(
-        "piece").sortWithinPartitions("piece").mapInArrow(
-        _repeated_spans(length, keep_first), "node long, start long, end long")
-    spans = compared.unionByName(around.filter("data is null and end - start >= " + str(length)).select(
-        "node", "start", "end")).groupBy("node").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    texts = rows.select("node", "text", F.col("id").cast("long"))
+    repeated, mixed = (spark.sparkContext.broadcast(t) for t in piece_tables(texts, length))
+    around = texts.mapInArrow(_surroundings(repeated, mixed, length), (
+        "piece long, content long, node long, id long, start long, end long, data binary"))
+    firsts = ["piece", "node", "start", "id"]
+    spans = around.repartition("piece").sortWithinPartitions(*firsts).mapInArrow(
+        _repeated_spans(length, keep_first), "node long, start long, end long").groupBy("node").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"))
     copies = rows.filter(F.octet_length("text") >= length).groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("id").alias("first")).filter("copies > 1")
     known = spans.join(copies, "node", "full")
