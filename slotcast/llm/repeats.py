@@ -60,7 +60,11 @@ def _anchors(column: pa.Array, length: int) -> Iterator[tuple]:
         np.add.at(cross, ends, -1)
         crossing = np.cumsum(cross)[:count] > 0
         order[crossing] = 2**32 - 1
-        lowest = np.pad(_sliding(order, width, np.minimum), width - 1)
+        lowest = _sliding(order, width, np.minimum)
+        before = np.concatenate([[0], np.cumsum(crossing)])
+        # Only neighbours in one text count, so that equal texts have equal anchors.
+        lowest[before[width:] > before[:-width]] = 0
+        lowest = np.pad(lowest, width - 1)
         places = np.flatnonzero((order == _sliding(lowest, width, np.maximum)) & ~crossing)
         texts = np.searchsorted(bounds, places, side="right") - 1
         long = np.diff(bounds)[texts] >= length
