@@ -149,24 +149,24 @@ def _surroundings(repeated, mixed, length: int):
     return run
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of every suffix by its first `length` bytes (at least 8); equal beginnings have equal ranks.
+def suffix_keys(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Keys that sort the suffixes at `starts` by their first `length` bytes (over 8); equal ones are equal.
 
-    Ranks by 8 bytes are doubled to 16, 32, ... bytes; the last step joins two overlapping ranks.
+    Ranks by 8 bytes are doubled to 16, 32, ... bytes; the key joins two ranks that may overlap.
     """
     padded = np.concatenate([data, np.zeros(length, np.uint8)]).astype(np.uint64)
-    ranks = np.zeros(len(padded), np.uint64)
+    keys = np.zeros(len(padded), np.uint64)
     for i in range(8):
-        ranks[:len(padded) - i] |= padded[i:] << np.uint64(56 - 8 * i)
+        keys[:len(padded) - i] |= padded[i:] << np.uint64(56 - 8 * i)
     size = 8
-    ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
-    while size < length:
+    while True:
+        ranks = np.unique(keys, return_inverse=True)[1].astype(np.uint64)
         step = min(size, length - size)
-        pairs = ranks << np.uint64(32)
-        pairs[:-step] |= ranks[step:]
-        ranks = np.unique(pairs, return_inverse=True)[1].astype(np.uint64)
+        if size + step == length:
+            return ranks[starts] << np.uint64(32) | ranks[starts + step]
+        keys = ranks << np.uint64(32)
+        keys[:-step] |= ranks[step:]
         size += step
-    return ranks[:len(data)]
 
 
 def _repeated_spans(length: int, keep_first: bool):
@@ -177,15 +177,15 @@ def _repeated_spans(length: int, keep_first: bool):
     """
     def suffix_spans(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
         sizes = np.array([len(r[4]) for r in rows], np.int64)
-        ranks = suffix_ranks(np.frombuffer(b"".join(r[4] for r in rows), np.uint8), length)
         owner = np.repeat(np.arange(len(rows)), sizes)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         starts = np.flatnonzero(within <= sizes[owner] - length)
+        keys = suffix_keys(np.frombuffer(b"".join(r[4] for r in rows), np.uint8), starts, length)
         texts = {key: i for i, key in enumerate(sorted({r[:2] for r in rows}))}
         text = np.array([texts[r[:2]] for r in rows], np.int64)[owner[starts]]
         position = text << 40 | (np.array([r[2] for r in rows], np.int64)[owner[starts]] + within[starts])
-        order = np.argsort(ranks[starts], kind="stable")
-        ranked, placed = ranks[starts][order], position[order]
+        order = np.argsort(keys)
+        ranked, placed = keys[order], position[order]
         heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
         times = np.diff(np.append(heads, len(ranked)))
         earliest = np.repeat(np.minimum.reduceat(placed, heads), times)
