@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMPACT_14 = r"^[0-9]{14}$"
+COMPACT_14 = r"\A[0-9]{14}\z"
 
 
 def _c(col) -> Column:

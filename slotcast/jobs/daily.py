@@ -17,6 +17,7 @@ per run (persisted) and shared by the check, the documents and the history copie
 from __future__ import annotations
 
 import logging
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +72,9 @@ def daily_policy_run(spark: SparkSession, cat: Catalog, ctx: RunContext, root: s
         docs = wide.select("slot_id", "seg_id", "stb_model", document_column(ctx).alias("doc"))
         version = None
         if "version" in steps:
+            metrics["selected"] = wide.count()
             version = snapshots.write_version(spark, docs, root, name, ctx.version_stamp)
-            metrics["selected"] = version.rows
-            metrics["written"] = snapshots.read_version(spark, version.path).count()
+            metrics["written"] = version.rows
             log.info("policy version %s: %d documents", version.version, metrics["written"])
         published = False
         if "publish" in steps and version is not None:
@@ -132,13 +133,19 @@ def replace_day_documents(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(y)
 
 
-def store_day_documents(spark: SparkSession, fresh: DataFrame, table_path: str) -> DataFrame:
+def store_day_documents(spark: SparkSession, fresh: DataFrame, table_path: str,
+                        replaced: tuple[str, str] | None = None) -> DataFrame:
     """The sink form of ``replace_day_documents``: a document table partitioned by (stb_ver, log_time)
     in which the partitions present in ``fresh`` are overwritten and all others are left as they are.
-    Returns the stored table."""
+    ``replaced`` names the (stb_ver, log_time) that the build stands for: it is emptied when the build
+    has no document for it. Returns the stored table."""
     y = document_fields(fresh).select("slot_id", "seg_id", "stb_model", "doc", "stb_ver", "log_time")
     (y.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("stb_ver", "log_time").parquet(table_path))
+    if replaced and y.filter((F.col("stb_ver") == replaced[0]) & (F.col("log_time") == replaced[1])).isEmpty():
+        folder = "/".join(f"{name}={quote(value, safe=' .-_')}" for name, value in
+                          zip(("stb_ver", "log_time"), replaced, strict=True))
+        y.drop("stb_ver", "log_time").limit(0).write.mode("overwrite").parquet(f"{table_path}/{folder}")
     return spark.read.schema("slot_id bigint, seg_id bigint, stb_model string, doc string, stb_ver string, "
                              "log_time string").option("basePath", table_path).parquet(table_path)
 

@@ -130,13 +130,13 @@ def history_backfill_range(spark: SparkSession, cat: Catalog, dates: DateRange,
     written = rows.select(*schema.fieldNames())
     (written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("save_date").parquet(table_path))
-    stored = history_store.read_history(spark, table_path, schema)
-    in_range = stored.filter(F.col("save_date").isin(dates.d8_list()))
-    present = {r.save_date for r in in_range.select("save_date").distinct().collect()}
+    present = {r.save_date for r in rows.select("save_date").distinct().collect()}
     for d8 in dates.d8_list():
         if d8 not in present and history_store.partition_rows(spark, table_path, d8, schema) > 0:
             history_store.replace_day(spark, written.limit(0), "slot_hist", table_path, d8, schema)
-    return in_range.select("save_date", "slot_id", "start_dt", "end_dt", "nudge_id")
+    stored = history_store.read_history(spark, table_path, schema)
+    return stored.filter(F.col("save_date").isin(dates.d8_list())).select(
+        "save_date", "slot_id", "start_dt", "end_dt", "nudge_id")
 
 
 def run_history_backfill_range(spark: SparkSession, source: str, first=None, last=None, time_of_day=None,

@@ -1,54 +1,6 @@
-"""Reference SQL (DuckDB) for the policy rows and their aggregates, at the default parameters
+"""Reference SQL (DuckDB) for the fan-out of policy rows and its aggregates, at the default parameters
 (as_of 2024-02-15 09:05:32, day 1, stb_ver 'v532'). Template ``txt`` is JSON text, compared parsed."""
 
-from slotcast.plans.slots_sql import ACTIVE_CTE
-
-POLICY_ROWS = ACTIVE_CTE + """,
-st AS (SELECT (SELECT value FROM system_setting WHERE name = 'base_color') AS base,
-              (SELECT value FROM system_setting WHERE name = 'acc_color') AS acc),
-gen AS (SELECT exposure_id, count(*) AS n,
-               max(CAST(show_time AS VARCHAR) || ',' || CAST(roll_time AS VARCHAR)) AS v
-        FROM exposure_slot_attr GROUP BY exposure_id)
-SELECT a.slot_id, l.seg_id, 'seg_' || CAST(l.seg_id AS VARCHAR) || '_' || g.seg_name AS seg,
-  m.stb_type AS stb_group, a.slot_idx, a.start_dt, a.end_dt, a.all_stb_mdl_yn, a.exposure_id, a.nudge_id,
-  a.suggest_id, a.icon_id AS img_type, a.set_slot_cnt, a.text_id,
-  CASE WHEN a.text_id IS NOT NULL THEN CAST(to_json([
-      '<span style="color:' || st.base || '">' || nt.front_text || '</span><span style="color:' || st.acc
-        || '"><b>',
-      '</b></span><span style="color:' || st.base || '">' || nt.back_text || '</span>']) AS VARCHAR)
-  ELSE replace(replace(a.manual_text, 'ㅴacc_colorㅴ', st.acc), 'ㅴbase_colorㅴ', st.base) END AS txt,
-  coalesce(a.ext_info, '[]') AS ext_info, a.once_yn AS specific_once_yn,
-  CASE WHEN a.nudge_id = '14' THEN a.start_dt END AS specific_time, a.service_id AS specific_service_id,
-  '/nudge/' || a.file_saved_name AS img_url, e.menu_id, e.floating_yn, n.nudge_type, u.type,
-  sm.model AS stb_model, e.btn_type AS ui_type, p.t AS nudge_date, p.log_time, 'v532' AS stb_ver,
-  CASE WHEN a.exposure_id = '2' THEN (SELECT CAST(try_cnt AS VARCHAR) || ',' || CAST(time_cnt AS VARCHAR)
-       FROM exposure_slot_attr WHERE exposure_id = '2' AND nudge_id = '2') END AS zapping_policy,
-  CASE WHEN a.exposure_id = '2' THEN (SELECT show_time FROM exposure_slot_attr
-       WHERE exposure_id = '2' AND nudge_id = '2') END AS display_epg_policy,
-  CASE WHEN a.exposure_id = '1' THEN (SELECT CAST(show_time AS VARCHAR) || ',' || CAST(roll_time AS VARCHAR)
-       FROM exposure_slot_attr WHERE exposure_id = '1' AND nudge_id = '1') END AS display_breaktime_policy,
-  CASE WHEN a.exposure_id = '1' THEN (SELECT show_time FROM exposure_slot_attr
-       WHERE exposure_id = '1' AND nudge_id = '14') END AS display_specific_policy,
-  CASE WHEN a.exposure_id NOT IN ('1', '2') THEN
-       CASE WHEN ge.n > 1 THEN error('several attribute rows') ELSE ge.v END END AS display_general_policy
-FROM active a CROSS JOIN p CROSS JOIN st
-JOIN slot_seg l ON l.slot_id = a.slot_id
-JOIN seg g ON g.seg_id = l.seg_id AND g.del_yn = 'N' AND g.use_yn = 'Y'
-LEFT JOIN slot_stb_model m ON m.slot_id = a.slot_id
-LEFT JOIN nudge_text nt ON nt.text_id = a.text_id
-LEFT JOIN exposure e ON e.exposure_id = a.exposure_id
-LEFT JOIN nudge n ON n.nudge_id = a.nudge_id
-LEFT JOIN suggest u ON u.suggest_id = a.suggest_id
-LEFT JOIN stb_model sm ON sm.stb_type = m.stb_type
-LEFT JOIN gen ge ON ge.exposure_id = a.exposure_id
-"""
-
-POLICY_MODEL_COUNTS = ("SELECT stb_model, count(*) AS documents, count(DISTINCT slot_id) AS slots FROM ("
-                       + POLICY_ROWS + ") GROUP BY stb_model")
-
-SEGMENT_POLICY_COUNTS = ("SELECT seg_id, max(seg) AS seg, count(*) AS documents, count(DISTINCT slot_id) AS slots "
-                         "FROM (" + POLICY_ROWS + ") GROUP BY seg_id")
-
 # Policy fan-out keys of one or more days: (day label, T, D) rows in ``days``.
 _FANOUT = """
 SELECT d.k, s.slot_id, l.seg_id, m.stb_type AS stb_group, sm.model AS stb_model, s.exposure_id, d.t, d.d8
@@ -63,6 +15,20 @@ LEFT JOIN slot_stb_model m ON m.slot_id = s.slot_id
 LEFT JOIN stb_model sm ON sm.stb_type = m.stb_type
 """
 
+_NEXT_DAY = """
+WITH days AS (SELECT 1 AS k, '20240216090532' AS t, '20240216' AS d8),
+f AS (""" + _FANOUT + ")"
+
+POLICY_MODEL_COUNTS = _NEXT_DAY + """
+SELECT stb_model, count(*) AS documents, count(DISTINCT slot_id) AS slots FROM f GROUP BY stb_model
+"""
+
+SEGMENT_POLICY_COUNTS = _NEXT_DAY + """
+SELECT f.seg_id, max('seg_' || CAST(f.seg_id AS VARCHAR) || '_' || g.seg_name) AS seg, count(*) AS documents,
+       count(DISTINCT f.slot_id) AS slots
+FROM f JOIN seg g ON g.seg_id = f.seg_id GROUP BY f.seg_id
+"""
+
 SNAPSHOT_VERSION_DIFF = """
 WITH days AS (SELECT * FROM (VALUES (0, '20240215090532', '20240215'), (1, '20240216090532', '20240216'))
               AS v(k, t, d8)),

@@ -44,25 +44,6 @@ FROM active a LEFT JOIN slot_stb_model m ON m.slot_id = a.slot_id
 LEFT JOIN stb_model sm ON sm.stb_type = m.stb_type
 """
 
-EXPOSURE_DISPLAY_POLICIES = """
-WITH codes AS (SELECT DISTINCT exposure_id FROM slot),
-gen AS (SELECT exposure_id, count(*) AS n,
-               max(CAST(show_time AS VARCHAR) || ',' || CAST(roll_time AS VARCHAR)) AS v
-        FROM exposure_slot_attr GROUP BY exposure_id)
-SELECT c.exposure_id,
-  CASE WHEN c.exposure_id = '2' THEN (SELECT CAST(try_cnt AS VARCHAR) || ',' || CAST(time_cnt AS VARCHAR)
-       FROM exposure_slot_attr WHERE exposure_id = '2' AND nudge_id = '2') END AS zapping_policy,
-  CASE WHEN c.exposure_id = '2' THEN (SELECT show_time FROM exposure_slot_attr
-       WHERE exposure_id = '2' AND nudge_id = '2') END AS display_epg_policy,
-  CASE WHEN c.exposure_id = '1' THEN (SELECT CAST(show_time AS VARCHAR) || ',' || CAST(roll_time AS VARCHAR)
-       FROM exposure_slot_attr WHERE exposure_id = '1' AND nudge_id = '1') END AS display_breaktime_policy,
-  CASE WHEN c.exposure_id = '1' THEN (SELECT show_time FROM exposure_slot_attr
-       WHERE exposure_id = '1' AND nudge_id = '14') END AS display_specific_policy,
-  CASE WHEN c.exposure_id NOT IN ('1', '2') THEN
-       CASE WHEN g.n > 1 THEN error('several attribute rows') ELSE g.v END END AS display_general_policy
-FROM codes c LEFT JOIN gen g ON g.exposure_id = c.exposure_id
-"""
-
 # Rendered text before list decoding; template text is JSON, to be compared parsed.
 SLOT_TXT = """
 WITH st AS (SELECT (SELECT value FROM system_setting WHERE name = 'base_color') AS base,

@@ -51,12 +51,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_version(spark: SparkSession, df: DataFrame, root: str, name: str, stamp: str,
                   fmt: str = "parquet", options: dict | None = None) -> Version:
     """Writes ``df`` completely as version ``name-stamp`` (duplicates kept, no key) and counts what was
-    written, from the written files (Parquet answers from its footers)."""
+    written, from the written files (Parquet answers from its footers).
+
+    Every attempt gets a folder of its own below the version, so a run repeated with the same clock
+    never reuses, mixes with or replaces what an earlier attempt wrote."""
     version = version_name(name, stamp)
-    path = version_path(root, version)
-    if is_complete(spark, path):
-        return Version(name, version, path, read_version(spark, path, fmt).count())
-    df.write.mode("overwrite").options(**(options or {})).format(fmt).save(path)
+    path = f"{version_path(root, version)}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.options(**(options or {})).format(fmt).save(path)
     return Version(name, version, path, read_version(spark, path, fmt).count())
 
 
@@ -83,22 +84,27 @@ def publish(spark: SparkSession, root: str, version: Version) -> bool:
     """Points the stable name at ``version`` when it is complete and not empty; returns whether it did."""
     if version.rows <= 0 or not is_complete(spark, version.path):
         return False
-    record = json.dumps({"version": version.version, "rows": version.rows, "published_ns": time.time_ns()})
+    record = json.dumps({"version": version.version, "path": version.path, "rows": version.rows, "published_ns": time.time_ns()})
     entry = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
     write_text_atomically(spark, f"{_alias_dir(root, version.name)}/{entry}", record)
     return True
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+def _current_record(spark: SparkSession, root: str, name: str) -> dict | None:
     records = [n for n in list_names(spark, _alias_dir(root, name)) if n.endswith(".json") and not n.startswith(".")]
     if not records:
         return None
-    return json.loads(read_text(spark, f"{_alias_dir(root, name)}/{records[-1]}"))["version"]
+    return json.loads(read_text(spark, f"{_alias_dir(root, name)}/{records[-1]}"))
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    record = _current_record(spark, root, name)
+    return record and record["version"]
 
 
 def read_alias(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """The documents the stable name currently points at."""
-    version = current_version(spark, root, name)
-    if version is None:
+    record = _current_record(spark, root, name)
+    if record is None:
         raise SnapshotError(f"{name} has never been published under {root}")
-    return read_version(spark, version_path(root, version), fmt)
+    return read_version(spark, record["path"], fmt)

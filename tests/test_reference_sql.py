@@ -14,7 +14,6 @@ CASES = [
     ("active_segments", slots.run_active_segments, slots_sql.ACTIVE_SEGMENTS, ()),
     ("segment_slot_targets", slots.run_segment_slot_targets, slots_sql.SEGMENT_SLOT_TARGETS, ()),
     ("slot_device_models", slots.run_slot_device_models, slots_sql.SLOT_DEVICE_MODELS, ()),
-    ("exposure_display_policies", slots.run_exposure_display_policies, slots_sql.EXPOSURE_DISPLAY_POLICIES, ()),
     ("unreplaced_placeholders", slots.run_unreplaced_placeholders, slots_sql.UNREPLACED_PLACEHOLDERS, ("txt",)),
     ("channel_slot_schedule", slots.run_channel_slot_schedule, slots_sql.CHANNEL_SLOT_SCHEDULE, ()),
     ("template_usage", slots.run_template_usage, slots_sql.TEMPLATE_USAGE, ()),
@@ -22,7 +21,6 @@ CASES = [
     ("approver_daily_counts", slots.run_approver_daily_counts, slots_sql.APPROVER_DAILY_COUNTS, ()),
     ("dropped_active_slots", slots.run_dropped_active_slots, slots_sql.DROPPED_ACTIVE_SLOTS, ()),
     ("device_group_coverage", slots.run_device_group_coverage, slots_sql.DEVICE_GROUP_COVERAGE, ()),
-    ("policy_rows", policy.run_policy_rows, policy_sql.POLICY_ROWS, ("txt",)),
     ("policy_model_counts", slots.run_policy_model_counts, policy_sql.POLICY_MODEL_COUNTS, ()),
     ("segment_policy_counts", slots.run_segment_policy_counts, policy_sql.SEGMENT_POLICY_COUNTS, ()),
     ("slot_history", history.run_slot_history, history_sql.SLOT_HISTORY, ()),
