@@ -115,8 +115,8 @@ def test_mix_and_shards(spark, texts):
 
 def test_models_tell_held_out_texts_apart(spark):
     rng = random.Random(3)
-    texts = [" ".join(rng.choices(["tree", "house", "walks", "green", "over", "the"], k=40)
-                      + (["vilebad", "grim"] * 3 if i % 2 else [])) for i in range(400)] + [None, ""]
+    plain = ["tree", "house", "walks", "green", "over", "the"]
+    texts = [" ".join(rng.choices(plain + ["vilebad"] * (i % 2) * 2, k=40)) for i in range(400)] + [None, ""]
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
     held = [r for r in score_toxicity(docs, labels).collect() if r.doc_id >= 300]
