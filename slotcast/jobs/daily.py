@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.context import POLICY_SNAPSHOT_NAME, RunContext
-from slotcast.operators import schedule
+from slotcast.operators.lookups import ambiguous_policy
 from slotcast.operators.targeting import active_segments
 from slotcast.plans import history
 from slotcast.plans.documents import document_column, policy_documents
-from slotcast.plans.policy import expand_slot_level, slot_level
+from slotcast.plans.policy import expand_slot_level, slot_level, stamped_active
 from slotcast.schemas import history_schema
 from slotcast.session import configure, work_dir
 from slotcast.sources import history_store, snapshots
@@ -43,13 +43,14 @@ class InvalidDocuments(ValueError):
 
 
 def check_documents(cat: Catalog, slot_rows: DataFrame) -> None:
-    """Fails when a slot that yields policy rows has undecodable text or invalid extra information.
+    """Fails when a slot that yields policy rows has undecodable text, invalid extra information or a
+    placement with several display attribute rows.
 
     ``slot_rows`` carries the slot-level columns of ``slot_level``.
     """
     targeted = cat["slot_seg"].join(active_segments(cat["seg"]).select("seg_id"), "seg_id", "left_semi")
-    bad = slot_rows.filter(F.col("_items").isNull() | ~F.col("_ext_valid")).select("slot_id").join(
-        targeted, "slot_id", "left_semi")
+    broken = F.col("_items").isNull() | ~F.col("_ext_valid") | ambiguous_policy(F.col("exposure_id"))
+    bad = slot_rows.filter(broken).select("slot_id").join(targeted, "slot_id", "left_semi")
     found = bad.limit(5).collect()
     if found:
         raise InvalidDocuments("invalid documents for slots " + ", ".join(str(r.slot_id) for r in found))
@@ -59,8 +60,7 @@ def daily_policy_run(spark: SparkSession, cat: Catalog, ctx: RunContext, root: s
                      name: str = POLICY_SNAPSHOT_NAME, steps: tuple[str, ...] = STEPS) -> DataFrame:
     """Runs the job (optionally only some ``steps``) and returns the run counts as (metric, n)."""
     configure(spark)
-    active = schedule.active_slots(cat["slot"], ctx).select(
-        "*", F.lit(ctx.t).alias("nudge_date"), F.lit(ctx.log_time).alias("log_time")).persist()
+    active = stamped_active(cat["slot"], ctx).persist()
     metrics: dict[str, int] = {"selected": 0, "written": 0}
     for table in history.HISTORY_TABLES:
         metrics[f"{table}_deleted"] = 0
@@ -183,5 +183,8 @@ def snapshot_version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def run_snapshot_version_diff(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     cat = Catalog(spark, source)
-    ctx = RunContext.of(as_of, 0)
-    return snapshot_version_diff(policy_documents(cat, ctx), policy_documents(cat, ctx.shifted(days=1)))
+    old = RunContext.of(as_of, 0)
+    new = old.shifted(days=1)
+    for ctx in (old, new):  # the comparison reads no document, so what would fail to build is looked for first
+        check_documents(cat, slot_level(cat, stamped_active(cat["slot"], ctx)))
+    return snapshot_version_diff(policy_documents(cat, old), policy_documents(cat, new))

@@ -31,21 +31,32 @@ def small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     return df
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """The size of ``df``'s rows written as JSON text, summed by a job; nothing is collected."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def fits(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:
+    """Whether ``df`` is within ``limit``. Estimates multiply the inputs of a join, so a larger one is
+    checked by measuring the rows."""
+    size = estimated_bytes(df)
+    return (size is not None and size <= limit) or measured_bytes(df) <= limit
+
+
 DEFAULT_SALT_BUCKETS = 32
 
 
-def skew_safe_join(big: DataFrame, other: DataFrame, key: str, spread_by: str,
+def skew_safe_join(big: DataFrame, other: DataFrame, keys: list[str], spread_by: str,
                    buckets: int = DEFAULT_SALT_BUCKETS, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Inner equi-join on ``key`` where one key value may hold a large share of ``big``'s rows.
+    """Inner equi-join on ``keys`` where one key value may hold a large share of ``big``'s rows.
 
     When ``other`` fits the broadcast bound it is broadcast and no key is ever gathered in one task.
     Otherwise ``big`` rows get a salt from a hash of ``spread_by`` and ``other`` is replicated once per
     salt value, so each key's rows of ``big`` are split over ``buckets`` tasks; the result is the
     same as the plain join.
     """
-    size = estimated_bytes(other)
-    if size is not None and size <= limit:
-        return big.join(F.broadcast(other), key, "inner")
+    if fits(other, limit):
+        return big.join(F.broadcast(other), keys, "inner")
     salted = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted.join(copies, [key, "_salt"], "inner").drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], "inner").drop("_salt")

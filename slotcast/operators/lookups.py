@@ -60,12 +60,21 @@ def exposure_policy_table(attr: DataFrame) -> DataFrame:
     )
 
 
+def uses_general_policy(exposure_id: Column) -> Column:
+    return exposure_id.isNotNull() & ~exposure_id.isin(BREAKTIME_EXPOSURE, ZAPPING_EXPOSURE)
+
+
+def ambiguous_policy(exposure_id: Column) -> Column:
+    """Whether the placement of a row joined with ``exposure_policy_table`` has several general policies."""
+    return F.coalesce(uses_general_policy(exposure_id) & (F.col("_general_rows") > 1), F.lit(False))
+
+
 def general_policy(exposure_id: Column) -> Column:
     """``display_general_policy`` over a row joined with ``exposure_policy_table``."""
     return F.when(
-        exposure_id.isNotNull() & ~exposure_id.isin(BREAKTIME_EXPOSURE, ZAPPING_EXPOSURE),
+        uses_general_policy(exposure_id),
         F.when(
-            F.col("_general_rows") > 1,
+            ambiguous_policy(exposure_id),
             F.raise_error(F.concat(F.lit("placement "), exposure_id,
                                    F.lit(" has several display attribute rows"))).cast("string"),
         ).otherwise(F.col("_general_value")),

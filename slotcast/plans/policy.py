@@ -46,11 +46,10 @@ def slot_level(cat: Catalog, active: DataFrame) -> DataFrame:
     s = s.select("*", decode_string_list(F.col("txt")).alias("_items"),
                  json_validity(F.col("_ext_text")).alias("_ext_valid"),
                  parse_json_strict(F.col("_ext_text")).alias("_ext"))
-    s = (s.join(exposure, "exposure_id", "left")
-          .join(nudge, "nudge_id", "left")
-          .join(suggest, "suggest_id", "left")
-          .join(policies, "exposure_id", "left"))
-    return s.withColumn("display_general_policy", general_policy(F.col("exposure_id")))
+    return (s.join(exposure, "exposure_id", "left")
+             .join(nudge, "nudge_id", "left")
+             .join(suggest, "suggest_id", "left")
+             .join(policies, "exposure_id", "left"))
 
 
 def expand(cat: Catalog, active: DataFrame, stb_ver: str) -> DataFrame:
@@ -59,13 +58,14 @@ def expand(cat: Catalog, active: DataFrame, stb_ver: str) -> DataFrame:
 
 
 def expand_slot_level(cat: Catalog, slots: DataFrame, stb_ver: str) -> DataFrame:
-    """``expand`` for rows already carrying the slot-level columns of ``slot_level``."""
+    """``expand`` for rows already carrying the slot-level columns of ``slot_level``.
+
+    The general display policy is worked out after the segment join, so an ambiguous placement fails
+    the job only when a policy row uses it.
+    """
     segs = small(active_segments(cat["seg"]).select("seg_id", "seg_name"))
     rows = slots.join(cat["slot_seg"], "slot_id", "inner").join(segs, "seg_id", "inner")
-    models = small(cat["stb_model"].select(F.col("stb_type").alias("_mtype"), F.col("model").alias("stb_model")))
-    groups = cat["slot_stb_model"].select("slot_id", F.col("stb_type").alias("stb_group"))
-    rows = rows.join(groups, "slot_id", "left").join(models, F.col("stb_group") == F.col("_mtype"), "left")
-    return rows.select(
+    return with_device_models(cat, rows).select(
         "*",
         segment_label(F.col("seg_id"), F.col("seg_name")).alias("seg"),
         F.col("icon_id").alias("img_type"),
@@ -73,9 +73,17 @@ def expand_slot_level(cat: Catalog, slots: DataFrame, stb_ver: str) -> DataFrame
         F.col("once_yn").alias("specific_once_yn"),
         F.col("service_id").alias("specific_service_id"),
         F.lit(stb_ver).alias("stb_ver"),
+        general_policy(F.col("exposure_id")).alias("display_general_policy"),
     ).drop("ext_info").withColumnRenamed("_ext_text", "ext_info")
 
 
+def with_device_models(cat: Catalog, rows: DataFrame) -> DataFrame:
+    """``rows`` once per device group of the slot and model of the group; NULL where there is none."""
+    models = small(cat["stb_model"].select(F.col("stb_type").alias("_mtype"), F.col("model").alias("stb_model")))
+    groups = cat["slot_stb_model"].select("slot_id", F.col("stb_type").alias("stb_group"))
+    return rows.join(groups, "slot_id", "left").join(models, F.col("stb_group") == F.col("_mtype"), "left")
+
+
 def select_policy_columns(wide: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return wide.select(*(extra or []), *POLICY_COLUMNS)
 
@@ -96,14 +104,17 @@ def policy_rows(cat: Catalog, ctx: RunContext) -> DataFrame:
 
 def policy_rows_date_range(cat: Catalog, dates: DateRange) -> DataFrame:
     """Policy rows of every date of the range (as_of = date at the time of day, day 0), kept apart by
-    ``log_time``; the slot table is scanned once and each slot fans out only over its active dates."""
-    act = active_dates(cat["slot"], dates, "_d8").select(
-        "*",
-        F.concat(F.col("_d8"), F.lit(dates.hms)).alias("nudge_date"),
-        d8_to_log_time(F.col("_d8")).alias("log_time"),
-    ).drop("_d8")
-    wide = expand(cat, act, dates.stb_ver)
-    return wide.select("log_time", "slot_id", "seg_id", "stb_group", "stb_model", "exposure_id", "txt")
+    ``log_time``. Text is rendered once per slot, before the slot fans out over its active dates, and
+    only the lookups that these columns need are joined."""
+    base, acc = colours(cat["system_setting"])
+    texts = cat["slot"].join(small(cat["nudge_text"]), "text_id", "left").withColumn("txt", render_text(
+        F.col("text_id"), F.col("front_text"), F.col("back_text"), F.col("manual_text"), base, acc))
+    act = active_dates(texts, dates, "_d8").select(
+        "slot_id", "exposure_id", "txt", d8_to_log_time(F.col("_d8")).alias("log_time"))
+    segs = small(active_segments(cat["seg"]).select("seg_id"))
+    rows = act.join(cat["slot_seg"], "slot_id").join(segs, "seg_id")
+    rows = with_device_models(cat, rows)
+    return rows.select("log_time", "slot_id", "seg_id", "stb_group", "stb_model", "exposure_id", "txt")
 
 
 def run_policy_rows(spark: SparkSession, source: str, as_of=None, day: int = 1, stb_ver: str = "v532") -> DataFrame:
