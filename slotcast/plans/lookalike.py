@@ -1,10 +1,10 @@
 """Lookalike audiences: devices outside a seed segment whose segments resemble its members'.
 
 Every other segment token gets a smoothed log-likelihood ratio, log P(token | member) /
-P(token | non-member), from two counts per token. A non-member device that has not opted out of
-all prompts scores the sum of its tokens' weights; devices with a positive score (more member-like
-than not) extend the seed. Token weights form a table bounded by the number of distinct tokens and
-are broadcast behind a size check; every device is scored, none is sampled.
+P(token | non-member), from two counts per token, and a device scores the sum of its tokens' weights.
+Non-members that have not opted out of all prompts extend the seed when they score above the median
+member. Token weights form a table bounded by the number of distinct tokens and are broadcast behind
+a size check; every device is scored, none is sampled.
 """
 
 from __future__ import annotations
@@ -21,32 +21,44 @@ from slotcast.sources.catalog import Catalog
 
 
 def default_seed(profiles: DataFrame, seg: DataFrame) -> int | None:
-    """The active segment with the most member profiles among those holding at most half of all
-    profiles (a broad 'all subscribers' segment is a poor seed)."""
-    total = profiles.count()
+    """The active segment with the most member profiles, the smallest id among equals."""
     t = profiles.select(F.explode(tokens(F.col("seg_ids"))).alias("token")).groupBy("token").count()
     live = active_segments(seg).select(F.col("seg_id").cast("string").alias("token"), "seg_id")
-    best = (t.join(small(live), "token").filter(F.col("count") * 2 <= total)
-            .orderBy(F.col("count").desc(), F.col("seg_id")).select("seg_id").first())
+    best = t.join(small(live), "token").orderBy(F.col("count").desc(), F.col("seg_id")).select("seg_id").first()
     return int(best.seg_id) if best else None
 
 
-def lookalike(profiles: DataFrame, seed: int, min_score: float = 0.0) -> DataFrame:
-    seed_token = str(seed)
-    p = profiles.select("stb_id", "exclude_all_yn", tokens(F.col("seg_ids")).alias("toks")).select(
-        "*", F.array_contains("toks", F.lit(seed_token)).alias("member"))
-    sizes = p.agg(F.count(F.when(F.col("member"), 1)).alias("nm"), F.count(F.when(~F.col("member"), 1)).alias("nn"))
-    t = p.select("member", F.explode("toks").alias("token")).filter(F.col("token") != F.lit(seed_token))
-    counts = t.groupBy("token").agg(F.count(F.when(F.col("member"), 1)).alias("cm"),
-                                    F.count(F.when(~F.col("member"), 1)).alias("cn"))
+def members_and_tokens(profiles: DataFrame, seed: int) -> DataFrame:
+    """(stb_id, exclude_all_yn, member, toks): whether a profile lists the seed, and its other tokens."""
+    token = F.lit(str(seed))
+    return profiles.select("stb_id", "exclude_all_yn", tokens(F.col("seg_ids")).alias("toks")).select(
+        "stb_id", "exclude_all_yn", F.array_contains("toks", token).alias("member"),
+        F.array_remove("toks", token).alias("toks"))
+
+
+def token_weights(devices: DataFrame) -> DataFrame:
+    """(token, w): the log-likelihood ratio of each token between members and others."""
+    sizes = devices.agg(F.count_if("member").alias("nm"), F.count_if(~F.col("member")).alias("nn"))
+    counts = devices.select("member", F.explode("toks").alias("token")).groupBy("token").agg(
+        F.count_if("member").alias("cm"), F.count_if(~F.col("member")).alias("cn"))
     nm, nn = sizes.select("nm").scalar(), sizes.select("nn").scalar()
-    weights = counts.select(
+    return counts.select(
         "token", (F.log((F.col("cm") + 1) / (nm + 2)) - F.log((F.col("cn") + 1) / (nn + 2))).alias("w"))
-    cand = p.filter(~F.col("member") & (F.col("exclude_all_yn") != F.lit("Y"))).select(
-        "stb_id", F.explode("toks").alias("token"))
-    scored = cand.join(small(weights), "token").groupBy("stb_id").agg(F.sum("w").alias("score"))
-    return scored.filter(F.col("score") > F.lit(min_score)).select(
-        F.lit(seed).cast("bigint").alias("seed_seg_id"), "stb_id", F.col("score").cast("double"))
+
+
+def scores(devices: DataFrame, weights: DataFrame) -> DataFrame:
+    """(stb_id, exclude_all_yn, member, score) of every device with a token besides the seed."""
+    listed = devices.select("stb_id", "exclude_all_yn", "member", F.explode("toks").alias("token"))
+    return listed.join(small(weights), "token").groupBy("stb_id", "exclude_all_yn", "member").agg(
+        F.sum("w").alias("score"))
+
+
+def lookalike(profiles: DataFrame, seed: int) -> DataFrame:
+    devices = members_and_tokens(profiles, seed)
+    scored = scores(devices, token_weights(devices))
+    typical = scored.filter("member").agg(F.percentile_approx("score", 0.5, 10000).alias("s")).scalar()
+    chosen = scored.filter(~F.col("member") & (F.col("exclude_all_yn") != F.lit("Y")) & (F.col("score") > typical))
+    return chosen.select(F.lit(seed).cast("bigint").alias("seed_seg_id"), "stb_id", F.col("score").cast("double"))
 
 
 def run_segment_lookalike(spark: SparkSession, source: str, seed: int | None = None, as_of=None) -> DataFrame:

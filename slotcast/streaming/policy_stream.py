@@ -1,46 +1,89 @@
 """Policy rows kept current while slot changes arrive as a stream.
 
-Each arriving slot is tested for activity and expanded exactly as in the batch job: the slot stream
-is joined with the static link and lookup tables (stream-static joins, broadcast where small), so a
-slot's rows depend only on that slot and the static tables and can be appended as they come. The
-file sink commits each micro-batch through its metadata log together with the checkpoint, so a
-restart from the last checkpoint neither loses nor doubles rows, and readers of the sink folder see
-only committed batches.
+Each micro-batch is expanded exactly as in the batch job and written to `rows/batch=<id>`, followed by
+the ids of all its slots, active or not, in `slots/batch=<id>`. A slot's current rows are those of the
+newest batch that names it, so a changed slot replaces its rows and a slot that is no longer active
+loses them. A replayed batch overwrites its own folders: a restart neither loses nor doubles rows.
+Every `compact_every` batches the current state is also written under the batch's id to `base_rows`
+and `base_slots`; readers start there, so a read does not grow with the age of the stream.
+
+Slots that arrive twice in one micro-batch count as their newest file has them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotcast.context import RunContext
 from slotcast.plans.policy import expand, select_policy_columns, stamped_active
 from slotcast.schemas import POLICY_ROW_SCHEMA, SOURCE_SCHEMAS
 from slotcast.sources.catalog import Catalog
+from slotcast.sources.fs import exists, list_names
+
+ARRIVED = "_arrived"
 
 
 def slot_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Slot rows arriving as Parquet files in ``folder`` (declared schema, no inference)."""
+    """Slot rows arriving as Parquet files in ``folder`` (declared schema), with their file's time."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS["slot"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select("*", F.col("_metadata.file_modification_time").alias(ARRIVED))
+
+
+def _complete(spark: SparkSession, table: str, kind: str) -> list[int]:
+    """Ids of the batches whose slot list, written last, is complete."""
+    names = list_names(spark, f"{table}/{kind}") if exists(spark, f"{table}/{kind}") else []
+    ids = [int(n.partition("=")[2]) for n in names if n.startswith("batch=")]
+    return sorted(i for i in ids if exists(spark, f"{table}/{kind}/batch={i:012d}/_SUCCESS"))
+
+
+def _current(spark: SparkSession, table: str, upto: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The newest rows and the known slots, each with the ``batch`` they come from."""
+    bases = [b for b in _complete(spark, table, "base_slots") if upto is None or b < upto]
+    base = max(bases, default=-1)
+    parts = [("base_", base)] if bases else []
+    parts += [("", b) for b in _complete(spark, table, "slots") if b > base and (upto is None or b <= upto)]
+
+    def read(kind: str, schema) -> DataFrame:
+        out = spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
+        for prefix in ("base_", ""):
+            paths = [f"{table}/{prefix}{kind}/batch={b:012d}" for p, b in parts if p == prefix]
+            if paths:
+                found = spark.read.schema(schema).option("basePath", f"{table}/{prefix}{kind}").parquet(*paths)
+                out = out.unionByName(found.withColumn("batch", F.col("batch").cast("long")))
+        return out
+
+    slots = read("slots", "slot_id bigint").groupBy("slot_id").agg(F.max("batch").alias("batch"))
+    return read("rows", POLICY_ROW_SCHEMA).join(slots, ["slot_id", "batch"], "left_semi"), slots
+
+
+def _write(rows: DataFrame, slots: DataFrame, table: str, prefix: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{table}/{prefix}rows/batch={batch_id:012d}")
+    slots.select("slot_id").write.mode("overwrite").parquet(f"{table}/{prefix}slots/batch={batch_id:012d}")
 
 
-def policy_rows_stream(cat: Catalog, slots: DataFrame, ctx: RunContext) -> DataFrame:
-    """The streaming policy rows of ``slots`` against the catalog's static tables."""
-    return select_policy_columns(expand(cat, stamped_active(slots, ctx), ctx.stb_ver))
+def start_policy_refresh(cat: Catalog, slots: DataFrame, ctx: RunContext, sink: str, checkpoint: str,
+                         compact_every: int = 20) -> StreamingQuery:
+    """Keeps the policy rows in ``sink`` current from ``slots``, a stream made by ``slot_stream``."""
+    newest = F.rank().over(Window.partitionBy("slot_id").orderBy(F.col(ARRIVED).desc()))
 
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.withColumn("_rank", newest).filter("_rank = 1").drop("_rank", ARRIVED)
+        rows = select_policy_columns(expand(cat, stamped_active(latest, ctx), ctx.stb_ver))
+        _write(rows, latest.select("slot_id").distinct(), sink, "", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            kept, known = _current(cat.spark, sink, batch_id)
+            _write(kept.drop("batch"), known, sink, "base_", batch_id)
 
-def start_policy_refresh(cat: Catalog, slots: DataFrame, ctx: RunContext, sink: str, checkpoint: str) -> StreamingQuery:
-    rows = policy_rows_stream(cat, slots, ctx)
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).start(sink))
+    return slots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh).start()
 
 
 def read_policy_refresh(spark: SparkSession, sink: str) -> DataFrame:
-    """The maintained policy rows: every committed micro-batch of the sink."""
-    return spark.read.schema(POLICY_ROW_SCHEMA).parquet(sink)
+    """The current policy rows."""
+    return _current(spark, sink)[0].select(*POLICY_ROW_SCHEMA.fieldNames())
 
 
 def refresh_until_caught_up(cat: Catalog, slots: DataFrame, ctx: RunContext, sink: str, checkpoint: str) -> DataFrame:

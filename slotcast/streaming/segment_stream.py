@@ -1,96 +1,102 @@
 """Segment sizes kept current from a stream of device loads.
 
-Per device, a stateful operator (``applyInPandasWithState``, state in the checkpointed state store)
-remembers the ``load_seq`` and token set of the device's current load. A newer load emits ``-1`` for
-every token it no longer lists and ``+1`` for every new one; an older, late load emits nothing. The
-Python step only compares one device's rows of one micro-batch; tokens are split in Spark first.
-
-The sink adds each micro-batch's deltas to the previous version of the (small) token-count table and
-writes the result as version ``v=<batch id>``; a replayed batch rewrites its own version from the
-same predecessor, so a restart neither loses nor doubles counts. Tokens at zero are dropped.
+Each micro-batch is reduced to the newest load per device, which combines before the shuffle, so a
+device with very many loads stays cheap. Joined with the stored profiles of those devices, a newer
+load gives -1 for every token that it no longer lists and +1 for every new one; an older, late load
+gives nothing. Built-in functions do all of it.
+
+Devices are stored in `devices/batch=<id>` as each batch changes them and, every `compact_every`
+batches, all together in `devices/base=<id>`. The counts after a batch are `counts/batch=<id>`, made
+from the counts of the batch before it, so a replayed batch rewrites the same values. The id of a
+batch tells where its predecessor lies: nothing lists the folders of the stream's whole past.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slotcast.functions.lists import split_id_list
-from slotcast.session import start_with_state_partitions
 from slotcast.sources.fs import exists, list_names
 
-DELTA_SCHEMA = "seg_token string, delta long"
-STATE_SCHEMA = "load_seq long, tokens string"
-
-
-def _membership_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best_seq, best_tokens = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["load_seq"].idxmax()
-        if best_seq is None or pdf.at[i, "load_seq"] > best_seq:
-            best_seq, best_tokens = int(pdf.at[i, "load_seq"]), list(pdf.at[i, "toks"])
-    if best_seq is None:
-        return
-    old_seq, old_tokens = (None, [])
-    if state.exists:
-        old_seq, raw = state.get
-        old_tokens = json.loads(raw)
-    if old_seq is not None and best_seq <= old_seq:
-        return
-    state.update((best_seq, json.dumps(best_tokens)))
-    old, new = set(old_tokens), set(best_tokens)
-    rows = [(t, -1) for t in sorted(old - new)] + [(t, 1) for t in sorted(new - old)]
-    if rows:
-        yield pd.DataFrame(rows, columns=["seg_token", "delta"])
-
-
-def token_deltas(loads: DataFrame) -> DataFrame:
-    prepared = loads.select("stb_id", "load_seq", F.array_distinct(split_id_list(F.col("seg_ids"))).alias("toks"))
-    return prepared.groupBy("stb_id").applyInPandasWithState(
-        _membership_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for n in list_names(spark, table):
-        if n.startswith("v=") and exists(spark, f"{table}/{n}/_SUCCESS"):
-            out.append(int(n[2:]))
-    return sorted(out)
-
-
-def read_counts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], "seg_token string, devices long")
-    return spark.read.parquet(f"{table}/v={versions[-1]:012d}")
+COUNT_SCHEMA = "seg_token string, devices long"
+DEVICE_SCHEMA = "stb_id string, load_seq long, listed array<string>"
+COMPACT_EVERY = 20
+
+
+def newest_loads(loads: DataFrame) -> DataFrame:
+    """(stb_id, load_seq, listed) of each device's load with the largest ``load_seq``."""
+    newest = loads.groupBy("stb_id").agg(F.max(F.struct("load_seq", "seg_ids")).alias("_load"))
+    return newest.select("stb_id", "_load.load_seq", F.array_distinct(split_id_list(F.col("_load.seg_ids"))).alias("listed"))
+
+
+def _stored(spark: SparkSession, table: str, before: int, compact_every: int) -> DataFrame:
+    """The devices as they stood before batch ``before``."""
+    base = before // compact_every * compact_every - 1
+    paths = [f"{table}/devices/base={base:012d}"] if base >= 0 else []
+    paths += [f"{table}/devices/batch={b:012d}" for b in range(base + 1, before)]
+    if not paths:
+        return spark.createDataFrame([], DEVICE_SCHEMA)
+    rows = spark.read.schema(DEVICE_SCHEMA).parquet(*paths)
+    return rows.groupBy("stb_id").agg(F.max(F.struct("load_seq", "listed")).alias("_d")).select("stb_id", "_d.*")
+
+
+def token_deltas(changed: DataFrame) -> DataFrame:
+    """(seg_token, devices): how the counts move when devices go from ``before`` to ``listed``."""
+    before = F.coalesce("before", F.array().cast("array<string>"))
+
+    def moves(tokens, by: int):
+        return F.transform(tokens, lambda t: F.struct(t.alias("seg_token"), F.lit(by).cast("long").alias("devices")))
+
+    both = F.concat(moves(F.array_except(before, "listed"), -1), moves(F.array_except("listed", before), 1))
+    return changed.select(F.inline(both))
+
+
+def _counts(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    if batch_id < 0:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return spark.read.schema(COUNT_SCHEMA).parquet(f"{table}/counts/batch={batch_id:012d}")
+
+
+def read_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts after the newest complete batch."""
+    names = list_names(spark, f"{table}/counts") if exists(spark, f"{table}/counts") else []
+    for name in sorted((n for n in names if n.startswith("batch=")), reverse=True):
+        if exists(spark, f"{table}/counts/{name}/_SUCCESS"):
+            return _counts(spark, table, int(name.partition("=")[2]))
+    return _counts(spark, table, -1)
 
 
 def start_segment_counts(loads: DataFrame, table: str, checkpoint: str,
-                         state_partitions: int | None = None) -> StreamingQuery:
+                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keeps the counts in ``table`` current. ``compact_every`` must stay the same for a table."""
     spark = loads.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = read_counts(spark, table, before=batch_id)
-        merged = prev.select("seg_token", F.col("devices").alias("delta")).unionByName(batch)
-        counts = merged.groupBy("seg_token").agg(F.sum("delta").alias("devices")).filter(F.col("devices") > 0)
-        counts.write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
-
-    writer = (token_deltas(loads).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(apply))
-    return start_with_state_partitions(spark, state_partitions, writer.start)
+        stored = _stored(spark, table, batch_id, compact_every)
+        old = stored.select("stb_id", F.col("load_seq").alias("old_seq"), F.col("listed").alias("before"))
+        changed = newest_loads(batch).join(old, "stb_id", "left").filter("old_seq IS NULL OR load_seq > old_seq")
+        changed = changed.persist()
+        try:
+            devices = f"{table}/devices/batch={batch_id:012d}"
+            changed.select("stb_id", "load_seq", "listed").write.mode("overwrite").parquet(devices)
+            counts = _counts(spark, table, batch_id - 1).unionByName(token_deltas(changed))
+            counts = counts.groupBy("seg_token").agg(F.sum("devices").alias("devices")).filter("devices > 0")
+            if (batch_id + 1) % compact_every == 0:
+                fresh = spark.read.schema(DEVICE_SCHEMA).parquet(devices)
+                kept = stored.join(fresh, "stb_id", "left_anti").unionByName(fresh)
+                kept.write.mode("overwrite").parquet(f"{table}/devices/base={batch_id:012d}")
+            counts.write.mode("overwrite").parquet(f"{table}/counts/batch={batch_id:012d}")
+        finally:
+            changed.unpersist()
+
+    return loads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).start()
 
 
 def count_until_caught_up(loads: DataFrame, table: str, checkpoint: str,
-                          state_partitions: int | None = None) -> DataFrame:
-    q = start_segment_counts(loads, table, checkpoint, state_partitions)
+                          compact_every: int = COMPACT_EVERY) -> DataFrame:
+    q = start_segment_counts(loads, table, checkpoint, compact_every)
     try:
         q.processAllAvailable()
     finally:

@@ -124,6 +124,13 @@ def test_several_attribute_rows_fail_only_when_used(spark):
     assert policy.policy_rows(unused, CTX).count() > 0
 
 
+def test_ambiguous_placement_of_an_untargeted_slot_is_harmless(spark):
+    day = dict(start_dt="20240216000000", end_dt="20240217000000")
+    cat = catalog(spark, [dict(slot_id=1, **day), dict(slot_id=2, exposure_id="3", **day)],
+                  slot_seg=[(1, 1), (2, 2)])  # segment 2 is deleted
+    assert [r.slot_id for r in policy.policy_rows(cat, RunContext.of()).collect()] == [1]
+
+
 def test_history_keeps_slots_and_links_policy_rows_drop(spark):
     cat = _base_catalog(spark)
     frames = history_frames(cat, CTX)

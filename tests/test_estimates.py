@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from slotcast.context import RunContext
 from slotcast.plans import audience, clusters, durations, lookalike, profiles, propensity
 from slotcast.sources.catalog import Catalog
 
@@ -66,7 +67,6 @@ def test_duration_quantiles_rank_error(spark, sf001):
 
 
 def test_components_match_union_find(spark, sf001):
-    from slotcast.context import RunContext
     from slotcast.operators import schedule, targeting
     cat = Catalog(spark, sf001)
     active = schedule.active_slots(cat["slot"], RunContext.of()).select("slot_id")
@@ -136,3 +136,11 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame(rows, "item long, hub long")
     got = {r.item: r.label for r in connected_components(edges, "item", "hub").collect()}
     assert got == {**{i: 1 for i in range(1, n + 1)}, 1000: 1000, 1001: 1000}
+
+
+def test_lookalike_scores_find_held_out_members(spark, sf001):
+    all_profiles = profiles.device_profiles(Catalog(spark, sf001)["stb_info"], RunContext.of())
+    devices = lookalike.members_and_tokens(all_profiles, 1002)
+    held_out = F.crc32("stb_id") % 5 == 0
+    scored = lookalike.scores(devices.filter(held_out), lookalike.token_weights(devices.filter(~held_out))).collect()
+    assert _auc([(r.score, int(r.member)) for r in scored]) > 0.7

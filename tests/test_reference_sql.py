@@ -84,3 +84,8 @@ def test_matches_reference_odd_rows(spark, odd_dir, name, fn, sql, json_cols):
 def test_daily_run_refuses_undecodable_documents(spark, odd_dir):
     with pytest.raises(daily.InvalidDocuments):
         daily.run_policy_run_restart(spark, odd_dir)
+
+
+def test_version_diff_refuses_undecodable_documents(spark, odd_dir):
+    with pytest.raises(daily.InvalidDocuments):
+        daily.run_snapshot_version_diff(spark, odd_dir)
