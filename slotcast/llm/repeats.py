@@ -24,8 +24,9 @@ LENGTH = 400
 #: Repeated pieces are marked in a bit table of this fixed size; when it fills up, more text is compared.
 TABLE_BITS = 27
 SLICE_BITS = 16
-#: Bytes of surrounding text whose suffixes are sorted at once, in whole groups.
-SORT_BYTES = 1 << 20
+#: Bytes of surrounding text whose suffixes are sorted at once, in whole groups. Small sorts stay in the
+#: processor's cache, and few ranks pack more of them into one key.
+SORT_BYTES = 1 << 16
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -152,7 +153,8 @@ def _surroundings(repeated, mixed, length: int):
 def suffix_keys(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Keys that sort the suffixes at `starts` by their first `length` bytes (over 8); equal ones are equal.
 
-    Ranks by 8 bytes are doubled to 16, 32, ... bytes; the key joins two ranks that may overlap.
+    Ranks by 8 bytes are joined to ranks by two to seven times as many, as many as fit into 64 bits,
+    until they span `length` bytes. The last rank of a key may overlap the one before.
     """
     padded = np.concatenate([data, np.zeros(length, np.uint8)]).astype(np.uint64)
     keys = np.zeros(len(padded), np.uint64)
@@ -160,13 +162,20 @@ def suffix_keys(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray
         keys[:len(padded) - i] |= padded[i:] << np.uint64(56 - 8 * i)
     size = 8
     while True:
-        ranks = np.unique(keys, return_inverse=True)[1].astype(np.uint64)
-        step = min(size, length - size)
-        if size + step == length:
-            return ranks[starts] << np.uint64(32) | ranks[starts + step]
-        keys = ranks << np.uint64(32)
-        keys[:-step] |= ranks[step:]
-        size += step
+        values, ranks = np.unique(keys, return_inverse=True)
+        ranks = ranks.astype(np.uint64)
+        bits = max(len(values).bit_length(), 9)
+        steps = [min(i * size, length - size) for i in range(min(64 // bits, -(-length // size)))]
+        if steps[-1] + size == length:
+            keys = np.zeros(len(starts), np.uint64)
+            for step in steps:
+                keys = keys << np.uint64(bits) | ranks[starts + step]
+            return keys
+        keys = np.zeros(len(padded), np.uint64)
+        for step in steps:
+            keys <<= np.uint64(bits)
+            keys[:len(padded) - step] |= ranks[step:]
+        size += steps[-1]
 
 
 def _repeated_spans(length: int, keep_first: bool):
@@ -214,9 +223,12 @@ def _repeated_spans(length: int, keep_first: bool):
                 waiting.extend(alone)
             group.clear()
 
-        def flush() -> pa.RecordBatch:
+        def sort_waiting() -> None:
             out.extend(suffix_spans(waiting) if waiting else ())
             waiting.clear()
+
+        def flush() -> pa.RecordBatch:
+            sort_waiting()
             batch = pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(3)],
                                                ["node", "start", "end"])
             out.clear()
@@ -228,7 +240,9 @@ def _repeated_spans(length: int, keep_first: bool):
                 if own != piece:
                     close_group()
                     piece = own
-                    if len(waiting) * 2 * length > SORT_BYTES or len(out) > 50_000:
+                    if len(waiting) * 2 * length > SORT_BYTES:
+                        sort_waiting()
+                    if len(out) > 50_000:
                         yield flush()
                 if end - start < length:
                     continue
