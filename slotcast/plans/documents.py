@@ -23,6 +23,8 @@ from slotcast.sources.catalog import Catalog
 
 MENU_EPG = "menu001"
 MENU_BREAKTIME = "menu009"
+DISPLAY_POLICIES = ("zapping_policy", "display_epg_policy", "display_breaktime_policy", "display_specific_policy",
+                    "display_general_policy")
 
 
 def _empty() -> Column:
@@ -81,6 +83,25 @@ def policy_documents(cat: Catalog, ctx: RunContext) -> DataFrame:
     return wide.select("slot_id", "seg_id", "stb_model", document_column(ctx).alias("doc"))
 
 
+def documents_by_menu(published: DataFrame) -> DataFrame:
+    """Number of documents and of their keys per menu and placement, as they stand in ``doc``.
+
+    With correct pruning all documents of a menu have equally many keys.
+    """
+    found = published.select(
+        F.get_json_object("doc", "$.menu_id").alias("menu_id"),
+        F.get_json_object("doc", "$.exposure_id").alias("exposure_id"), F.json_object_keys("doc").alias("keys"))
+    size = F.size("keys").cast("bigint")
+    return found.groupBy("menu_id", "exposure_id").agg(
+        F.count(F.lit(1)).alias("documents"), F.min(size).alias("min_keys"), F.max(size).alias("max_keys"),
+        *[F.count_if(F.array_contains("keys", name)).alias(name) for name in DISPLAY_POLICIES])
+
+
 def run_policy_documents(spark: SparkSession, source: str, as_of=None, day: int = 1,
                          stb_ver: str = "v532") -> DataFrame:
     return policy_documents(Catalog(spark, source), RunContext.of(as_of, day, stb_ver))
+
+
+def run_policy_documents_by_menu(spark: SparkSession, source: str, as_of=None, day: int = 1,
+                                 stb_ver: str = "v532") -> DataFrame:
+    return documents_by_menu(run_policy_documents(spark, source, as_of, day, stb_ver))

@@ -29,6 +29,18 @@ SELECT f.seg_id, max('seg_' || CAST(f.seg_id AS VARCHAR) || '_' || g.seg_name) A
 FROM f JOIN seg g ON g.seg_id = f.seg_id GROUP BY f.seg_id
 """
 
+SLOT_POLICY_FANOUT_OUTLIERS = _NEXT_DAY + """,
+counted AS (SELECT slot_id, exposure_id, count(*) AS fanout FROM f GROUP BY slot_id, exposure_id),
+linked AS (
+  SELECT l.slot_id, count(*) AS segment_links FROM slot_seg l JOIN seg g ON g.seg_id = l.seg_id
+  WHERE g.del_yn = 'N' AND g.use_yn = 'Y' GROUP BY l.slot_id)
+SELECT * FROM (
+  SELECT c.slot_id, c.exposure_id, n.segment_links, c.fanout // n.segment_links AS device_rows, c.fanout,
+    quantile_disc(c.fanout, 0.5) OVER (PARTITION BY c.exposure_id) AS placement_median
+  FROM counted c JOIN linked n ON n.slot_id = c.slot_id)
+WHERE fanout > 5 * placement_median
+"""
+
 SNAPSHOT_VERSION_DIFF = """
 WITH days AS (SELECT * FROM (VALUES (0, '20240215090532', '20240215'), (1, '20240216090532', '20240216'))
               AS v(k, t, d8)),
