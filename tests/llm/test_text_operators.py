@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from math import log
 
 import pytest
 
@@ -127,6 +129,46 @@ def test_models_tell_held_out_texts_apart(spark):
     assert scores[400] is None and scores[401] is None
 
 
+def test_likeness_counts_all_frequent_words_and_their_pairs(spark):
+    rng = random.Random(5)
+    drawn = [*range(60_000)] * 3 + [*range(20)] * 1000 + [*range(60_000, 70_000)]
+    rng.shuffle(drawn)
+    texts = [" ".join(f"w{n}" for n in drawn[i::240]) for i in range(240)] + ["w1 w2 w1 w2 w1", "once", None]
+    good = set(range(0, 243, 3))
+    words = [(t or "").split() for t in texts]
+    counts = [Counter(), Counter()]
+
+    def grams(own):
+        return [g for a, b in zip([None, *own], own) for g in (b, (a,), (a, b))]
+
+    for i, own in enumerate(words):
+        counts[0].update(grams(own))
+        counts[1].update(grams(own) if i in good else [])
+    known = {g for g, n in counts[0].items() if isinstance(g, str) and n >= 3}
+    assert len(known) == 60_000
+    totals = [[sum(n for g, n in c.items() if isinstance(g, str) and g not in but) for but in ((), known)] for c in counts]
+
+    def loss(own, model, less):
+        count, (total, unknown) = counts[model], totals[model]
+        if less:
+            total, unknown = total - len(own), unknown - sum(w not in known for w in own)
+        out = 0
+        for a, b in zip([None, *own], own):
+            word = ((count[b] - less[b] if b in known else unknown) + 1) / (total + len(known) + 1)
+            both = (count[a, b] - less[a, b] + 5 * word) / (count[a,] - less[a,] + 5)
+            out -= log(both if b in known and (a is None or a in known) else word)
+        return out / len(own)
+
+    ids = spark.createDataFrame([(i,) for i in good], "doc_id long")
+    for row in score_likeness(documents(spark, texts), ids).collect():
+        own = words[row.doc_id]
+        assert row.n_words == len(own)
+        if own:
+            less = Counter(grams(own) if row.doc_id in good else [])
+            assert row.background_loss == pytest.approx(loss(own, 0, Counter()))
+            assert row.target_loss == pytest.approx(loss(own, 1, less))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
