@@ -66,14 +66,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with the columns of `docs`, each as often as the mix takes it.
 
-    A document cut by its source's budget comes whole if at least half of its words are taken. Rows
-    that share a doc_id come equally often; rows without one are left out.
+    A document cut by its source's budget comes whole if at least half of its words are taken. Every row
+    counts by itself, also without a doc_id or with a repeated one.
     """
+    keyed = saved(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed")
     times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
-    mix = mix_sources(docs, keep=("doc_id",), **options).filter("size > 0").groupBy("doc_id").agg(
-        F.max(times).alias("_times")).filter("_times > 0")
-    return docs.join(mix, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(
-        *[docs[c] for c in docs.columns])
+    mix = mix_sources(keyed, keep=("_key",), **options).filter("size > 0").select("_key", times.alias("_times")).filter("_times > 0")
+    return keyed.join(mix, "_key").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
 
 
 def run_source_mix(spark: SparkSession, source: str) -> DataFrame:
