@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.ranking import group_ids, random_position, running_total
 from slotcast.llm.tables import read_table, saved
+from slotcast.session import work_dir
 
 
 def interleave_shards(docs: DataFrame, shards: int, seed: int = 0, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -42,6 +43,20 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def stored_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """Writes whole rows of `docs` into shards in the session's work folder; returns them as read from there.
+
+    Places are worked out on row keys alone, so that texts move only to be joined with their place and written.
+    """
+    spark = docs.sparkSession
+    keyed = saved(docs.drop("shard", "slot").withColumn("_key", F.monotonically_increasing_id()), "keyed")
+    places = interleave_shards(keyed, shards, keep=("_key",))
+    sharded = keyed.join(places, "_key").drop("_key")
+    path = work_dir(spark, "sharded")
+    write_shards(sharded, path)
+    return spark.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
+
+
 def run_document_shards(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:
     """Places all documents, with their stored size (text bytes and 16 more) and checksum."""
     text = F.coalesce("text", F.lit(""))

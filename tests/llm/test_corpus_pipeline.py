@@ -18,3 +18,13 @@ def test_near_copies_and_mix_keep_rows_without_own_id(spark):
     assert sorted(kept.collect(), key=str) == sorted(expected, key=str)
     mixed = corpus_pipeline.mix(spark, kept, "").collect()
     assert {tuple(r) for r in mixed} == expected
+
+
+def test_shards_hold_whole_documents(spark):
+    rows = [(None if i % 4 == 0 else i // 2, None if i == 5 else words(f"t{i}x", 3), f"s{i % 2}") for i in range(90)]
+    sharded = corpus_pipeline.shard(spark, spark.createDataFrame(rows, SCHEMA), "")
+    files = sharded.inputFiles()
+    assert len({f.split("shard=")[1].split("/")[0] for f in files}) == corpus_pipeline.SHARDS
+    found = sharded.collect()
+    assert sorted((tuple(r[:3]) for r in found), key=str) == sorted(rows, key=str)
+    assert len({(r.shard, r.slot) for r in found}) == len(rows)
