@@ -58,11 +58,10 @@ def stored_shards(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def run_document_shards(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:
-    """Places all documents, with their stored size (text bytes and 16 more) and checksum."""
+    """Puts all documents into shards; their stored size (text bytes and 16 more) and checksum are read from there."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, source, "documents").select(
-        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"))
-    return interleave_shards(docs, shards, keep=("doc_id", "size", "text_crc32")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    stored = stored_shards(read_table(spark, source, "documents").select("doc_id", "source", "text"), shards)
+    return stored.select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

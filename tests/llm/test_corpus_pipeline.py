@@ -1,6 +1,9 @@
 """Pipeline stages on small rows. All texts are made up for the tests."""
 
+from zlib import crc32
+
 import corpus_pipeline
+from slotcast.llm.sharding import run_document_shards
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -28,3 +31,13 @@ def test_shards_hold_whole_documents(spark):
     found = sharded.collect()
     assert sorted((tuple(r[:3]) for r in found), key=str) == sorted(rows, key=str)
     assert len({(r.shard, r.slot) for r in found}) == len(rows)
+
+
+def test_sizes_and_checksums_come_from_the_shards(spark, scratch):
+    texts = ["one", "é two", "", None]
+    spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    result = run_document_shards(spark, scratch, shards=2)
+    assert all("/shard=" in f for f in result.inputFiles())
+    stored = [(t or "").encode() for t in texts]
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in result.collect()) == [
+        (i, len(t) + 16, crc32(t)) for i, t in enumerate(stored)]
