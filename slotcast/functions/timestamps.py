@@ -31,12 +31,6 @@ def is_compact_datetime(col) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def compact_date(col) -> Column:
-    """The date of a valid compact stamp, else NULL."""
-    c = _c(col)
-    return F.when(is_compact_datetime(c), F.try_to_date(F.substring(c, 1, 8), "yyyyMMdd"))
-
-
 def compact_seconds(col) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a valid compact stamp read as wall-clock time, else NULL."""
     c = _c(col)

@@ -4,12 +4,13 @@
 
 1. check every document can be built (a cheap slot-level pass), failing before anything is written;
 2. write the documents as version ``<name>-<yyyy.MM.dd.HHmmss>`` of the unshifted clock;
-3. publish the version under the stable name when it holds at least one document;
+3. read the version back, compare it slot by slot with the selected rows, and publish it under the stable
+   name when it holds each of them once and at least one document;
 4. only then, and only for the nightly run (day 1), replace the target day of the three history
-   tables, one table after the other.
+   tables, all at one moment.
 
-A stopped run is repaired by running it again with the same clock: a complete version is reused,
-an incomplete one is rewritten before it can be published, and each history day is overwritten.
+A stopped run is repaired by running it again with the same clock: every attempt writes folders of its
+own, and readers find them only after the step that publishes them.
 The active slots and their slot-level lookups, text and parsed extra information are computed once
 per run (persisted) and shared by the check, the documents and the history copies.
 """
@@ -17,20 +18,20 @@ per run (persisted) and shared by the check, the documents and the history copie
 from __future__ import annotations
 
 import logging
-from urllib.parse import quote
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.context import POLICY_SNAPSHOT_NAME, RunContext
+from slotcast.jobs import publishing
 from slotcast.operators.lookups import ambiguous_policy
 from slotcast.operators.targeting import active_segments
 from slotcast.plans import history
 from slotcast.plans.documents import document_column, policy_documents
 from slotcast.plans.policy import expand_slot_level, slot_level, stamped_active
-from slotcast.schemas import history_schema
 from slotcast.session import configure, work_dir
-from slotcast.sources import history_store, snapshots
+from slotcast.sources import snapshots
 from slotcast.sources.catalog import Catalog
 
 log = logging.getLogger("slotcast.daily")
@@ -58,7 +59,11 @@ def check_documents(cat: Catalog, slot_rows: DataFrame) -> None:
 
 def daily_policy_run(spark: SparkSession, cat: Catalog, ctx: RunContext, root: str,
                      name: str = POLICY_SNAPSHOT_NAME, steps: tuple[str, ...] = STEPS) -> DataFrame:
-    """Runs the job (optionally only some ``steps``) and returns the run counts as (metric, n)."""
+    """Runs the job (optionally only some ``steps``) and returns the run counts as (metric, n).
+
+    Without all three history tables among the steps, the day's copies are written but readers keep the
+    old day, as after a stopped run.
+    """
     configure(spark)
     active = stamped_active(cat["slot"], ctx).persist()
     metrics: dict[str, int] = {"selected": 0, "written": 0}
@@ -69,28 +74,26 @@ def daily_policy_run(spark: SparkSession, cat: Catalog, ctx: RunContext, root: s
     try:
         check_documents(cat, per_slot)
         wide = expand_slot_level(cat, per_slot, ctx.stb_ver)
-        docs = wide.select("slot_id", "seg_id", "stb_model", document_column(ctx).alias("doc"))
-        version = None
+        docs = wide.select("slot_id", "seg_id", "stb_model", document_column(F.lit(ctx.iso_timestamp)).alias("doc"))
+        number = None
         if "version" in steps:
-            metrics["selected"] = wide.count()
-            version = snapshots.write_version(spark, docs, root, name, ctx.version_stamp)
-            metrics["written"] = version.rows
-            log.info("policy version %s: %d documents", version.version, metrics["written"])
-        published = False
-        if "publish" in steps and version is not None:
-            published = snapshots.publish(spark, root, version)
-            log.info("published %s: %s", name, published)
-        if published and ctx.day == 1:
-            frames = history.history_frames(cat, ctx, active)
-            for table, frame in frames.items():
-                if table not in steps:
-                    continue
-                result = history_store.replace_day(
-                    spark, frame, table, f"{root}/{table}", ctx.save_date,
-                    history_schema(history.HISTORY_TABLES[table]))
-                metrics[f"{table}_deleted"] = result.deleted
-                metrics[f"{table}_inserted"] = result.inserted
-                log.info("history %s %s: %d deleted, %d inserted", table, ctx.save_date, result.deleted, result.inserted)
+            attempt = publishing.write_audited(spark, wide, docs, root, name, ctx.version_stamp)
+            metrics["selected"], metrics["written"] = attempt.selected, attempt.version.rows
+            log.info("policy version %s: %d documents", attempt.version.version, attempt.version.rows)
+            if "publish" in steps:
+                if attempt.faulty_slots:
+                    raise publishing.FaultyWrite(f"{attempt.version.version}: {attempt.faulty_slots} slots differ, see {attempt.audit}")
+                number = snapshots.publish(spark, root, attempt.version)
+                log.info("publication of %s: %s", name, number)
+        if number is not None and ctx.day == 1:
+            tables = [t for t in history.HISTORY_TABLES if t in steps]
+            if len(tables) < len(history.HISTORY_TABLES):
+                history.copy_history(spark, cat, ctx, root, active, tables)
+            else:
+                for result in history.replace_history(spark, cat, ctx, root, active):
+                    metrics[f"{result.table}_deleted"] = result.deleted
+                    metrics[f"{result.table}_inserted"] = result.inserted
+                    log.info("history %s %s: %d deleted, %d inserted", result.table, ctx.save_date, result.deleted, result.inserted)
     finally:
         per_slot.unpersist()
         active.unpersist()
@@ -124,30 +127,17 @@ def document_fields(docs: DataFrame) -> DataFrame:
     return docs.select("doc", F.from_json("doc", DOC_FIELDS).alias("_f")).select("doc", "_f.*")
 
 
-def replace_day_documents(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """``existing`` without the documents of every (stb_ver, log_time) present in ``fresh`` (a NULL
-    never matches), followed by all of ``fresh``. Both hold a ``doc`` column."""
+def replace_day_documents(existing: DataFrame, fresh: DataFrame, days: Iterable[RunContext]) -> DataFrame:
+    """``existing`` without the documents of the given days, followed by all of ``fresh``.
+
+    A document belongs to a day when its version tag and ``log_time`` are the day's, so a day whose rebuild is
+    empty loses its documents too. Both tables hold a ``doc`` column.
+    """
     x, y = document_fields(existing), document_fields(fresh)
-    keys = y.select("stb_ver", "log_time").distinct()
-    kept = x.join(keys, ["stb_ver", "log_time"], "left_anti")
-    return kept.unionByName(y)
-
-
-def store_day_documents(spark: SparkSession, fresh: DataFrame, table_path: str,
-                        replaced: tuple[str, str] | None = None) -> DataFrame:
-    """The sink form of ``replace_day_documents``: a document table partitioned by (stb_ver, log_time)
-    in which the partitions present in ``fresh`` are overwritten and all others are left as they are.
-    ``replaced`` names the (stb_ver, log_time) that the build stands for: it is emptied when the build
-    has no document for it. Returns the stored table."""
-    y = document_fields(fresh).select("slot_id", "seg_id", "stb_model", "doc", "stb_ver", "log_time")
-    (y.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("stb_ver", "log_time").parquet(table_path))
-    if replaced and y.filter((F.col("stb_ver") == replaced[0]) & (F.col("log_time") == replaced[1])).isEmpty():
-        folder = "/".join(f"{name}={quote(value, safe=' .-_')}" for name, value in
-                          zip(("stb_ver", "log_time"), replaced, strict=True))
-        y.drop("stb_ver", "log_time").limit(0).write.mode("overwrite").parquet(f"{table_path}/{folder}")
-    return spark.read.schema("slot_id bigint, seg_id bigint, stb_model string, doc string, stb_ver string, "
-                             "log_time string").option("basePath", table_path).parquet(table_path)
+    gone = F.lit(False)
+    for day in days:
+        gone |= (F.col("stb_ver") == day.stb_ver) & (F.col("log_time") == day.log_time)
+    return x.filter(~F.coalesce(gone, F.lit(False))).unionByName(y)
 
 
 def run_replace_day_documents(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -156,7 +146,7 @@ def run_replace_day_documents(spark: SparkSession, source: str, as_of=None) -> D
     ctx1 = RunContext.of(as_of, 1)
     existing = policy_documents(cat, ctx0).unionByName(policy_documents(cat, ctx1))
     fresh = policy_documents(cat, ctx1.shifted(hours=2))
-    out = replace_day_documents(existing, fresh)
+    out = replace_day_documents(existing, fresh, [ctx1])
     return out.select("log_time", "nudge_date", "slot_id", "seg_id", "stb_model")
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotcast.context import POLLING_TIME, RunContext
-from slotcast.plans.policy import policy_wide
+from slotcast.context import POLLING_TIME, DateRange, RunContext
+from slotcast.operators.schedule import active_dates, d8_to_log_time
+from slotcast.plans.policy import expand_slot_level, policy_wide, slot_level
 from slotcast.schemas import POLICY_ROW_SCHEMA
 from slotcast.sources.catalog import Catalog
 
@@ -49,8 +50,8 @@ def _keep(name: str, menu: Column) -> Column | None:
     return None
 
 
-def document_column(ctx: RunContext) -> Column:
-    """The document JSON of a wide policy row (see ``policy_wide``)."""
+def document_column(timestamp: Column) -> Column:
+    """The document JSON of a wide policy row (see ``policy_wide``), stamped with the run's clock reading."""
     menu = F.col("menu_id")
     items = F.when(F.col("_items").isNull(),
                    F.raise_error(F.concat(F.lit("slot "), F.col("slot_id").cast("string"),
@@ -72,7 +73,7 @@ def document_column(ctx: RunContext) -> Column:
         if keep is not None:
             value = F.when(keep, value)
         fields.append(value.alias(f.name))
-    fields.append(F.lit(ctx.iso_timestamp).alias("@timestamp"))
+    fields.append(timestamp.alias("@timestamp"))
     fields.append(F.lit(POLLING_TIME).alias("polling_time"))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
@@ -80,7 +81,21 @@ def document_column(ctx: RunContext) -> Column:
 def policy_documents(cat: Catalog, ctx: RunContext) -> DataFrame:
     """One document per policy row, with the row's ``slot_id``, ``seg_id`` and ``stb_model``."""
     wide = policy_wide(cat, ctx)
-    return wide.select("slot_id", "seg_id", "stb_model", document_column(ctx).alias("doc"))
+    return wide.select("slot_id", "seg_id", "stb_model", document_column(F.lit(ctx.iso_timestamp)).alias("doc"))
+
+
+def policy_documents_of_dates(cat: Catalog, dates: DateRange) -> DataFrame:
+    """Documents of every date of the range with their ``log_time``, each date run at the time of day.
+
+    Slots are read once, and their text and extra information are worked out before they fan out over
+    their active dates.
+    """
+    slots = active_dates(slot_level(cat, cat["slot"]), dates, "_d8")
+    day = d8_to_log_time(F.col("_d8"))
+    dated = slots.select("*", F.concat("_d8", F.lit(dates.hms)).alias("nudge_date"), day.alias("log_time"),
+                         F.concat(F.translate(day, ".", "-"), F.lit(f"T{dates.time_of_day:%H:%M:%S}")).alias("_timestamp"))
+    return expand_slot_level(cat, dated, dates.stb_ver).select(
+        "slot_id", "seg_id", "stb_model", "log_time", document_column(F.col("_timestamp")).alias("doc"))
 
 
 def documents_by_menu(published: DataFrame) -> DataFrame:

@@ -6,15 +6,19 @@ link row of an active slot, whatever the segment's status, and do not expand dev
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.context import DateRange, RunContext
 from slotcast.operators import schedule
+from slotcast.plans.policy import expand, select_policy_columns
 from slotcast.schemas import SLOT_COLUMNS, history_schema
 from slotcast.session import work_dir
-from slotcast.sources import history_store
 from slotcast.sources.catalog import Catalog
+from slotcast.sources.dated_tables import commit_days, read_days, write_copy
 
 HISTORY_TABLES = {"slot_hist": "slot", "slot_seg_hist": "slot_seg", "slot_model_hist": "slot_stb_model"}
 
@@ -44,29 +48,50 @@ def history_frames(cat: Catalog, ctx: RunContext, active: DataFrame | None = Non
     }
 
 
-def replace_history(spark: SparkSession, cat: Catalog, ctx: RunContext, root: str,
-                    active: DataFrame | None = None) -> list[history_store.ReplaceResult]:
-    """Replace partition ``save_date = D`` of each history table under ``root``, one table at a time.
+@dataclass(frozen=True)
+class ReplaceResult:
+    table: str
+    save_date: str
+    deleted: int
+    inserted: int
+
 
-    The active slots are computed once and reused by the three copies.
+def copy_history(spark: SparkSession, cat: Catalog, ctx: RunContext, root: str, active: DataFrame | None = None,
+                 tables: Iterable[str] = tuple(HISTORY_TABLES)) -> dict[str, str]:
+    """Writes the day's new rows of the given tables as copies that readers don't find yet.
+
+    The active slots are computed once and shared by the copies.
     """
     own = active is None
     if own:
         active = schedule.active_slots(cat["slot"], ctx).persist()
     try:
-        results = []
-        for table, frame in history_frames(cat, ctx, active).items():
-            results.append(history_store.replace_day(
-                spark, frame, table, f"{root}/{table}", ctx.save_date, history_schema(HISTORY_TABLES[table])))
-        return results
+        frames = history_frames(cat, ctx, active)
+        return {t: write_copy(spark, frames[t], root, t, "save_date") for t in tables}
     finally:
         if own:
             active.unpersist()
 
 
+def read_history(spark: SparkSession, root: str, table: str, save_dates: Iterable[str] | None = None) -> DataFrame:
+    """Saved rows of one history table, of all dates or of some."""
+    return read_days(spark, root, table, history_schema(HISTORY_TABLES[table]), "save_date", save_dates)
+
+
+def replace_history(spark: SparkSession, cat: Catalog, ctx: RunContext, root: str,
+                    active: DataFrame | None = None) -> list[ReplaceResult]:
+    """Replaces ``save_date = D`` in all three history tables under ``root`` at one moment.
+
+    A run that stops earlier changes nothing that readers find; the next run starts afresh.
+    """
+    before = {t: read_history(spark, root, t, [ctx.save_date]).count() for t in HISTORY_TABLES}
+    commit_days(spark, root, copy_history(spark, cat, ctx, root, active), [ctx.save_date], "save_date")
+    return [ReplaceResult(t, ctx.save_date, before[t], read_history(spark, root, t, [ctx.save_date]).count())
+            for t in HISTORY_TABLES]
+
+
 def history_partition_counts(spark: SparkSession, root: str, save_date: str) -> DataFrame:
-    rows = [(t, save_date, history_store.partition_rows(spark, f"{root}/{t}", save_date, history_schema(src)))
-            for t, src in HISTORY_TABLES.items()]
+    rows = [(t, save_date, read_history(spark, root, t, [save_date]).count()) for t in HISTORY_TABLES]
     return spark.createDataFrame(rows, "table string, save_date string, rows bigint")
 
 
@@ -97,6 +122,33 @@ def run_daily_history_replace(spark: SparkSession, source: str, as_of=None, day:
                                  root or work_dir(spark, "history"))
 
 
+def saved_catalog(cat: Catalog, root: str, save_date: str) -> Catalog:
+    """The source tables with slots and links as they were saved for a date; lookups are today's."""
+    for table, source in HISTORY_TABLES.items():
+        cat = cat.with_table(source, read_history(cat.spark, root, table, [save_date]).drop("save_date"))
+    return cat
+
+
+def replayed_policy_rows(cat: Catalog, ctx: RunContext, root: str) -> DataFrame:
+    """The target day's policy rows, rebuilt from its saved slots and links.
+
+    Live slots and links are not read, and every saved slot counts as active, so later changes to them
+    leave the rows as they were.
+    """
+    saved = saved_catalog(cat, root, ctx.save_date)
+    active = saved["slot"].select("*", F.lit(ctx.t).alias("nudge_date"), F.lit(ctx.log_time).alias("log_time"))
+    return select_policy_columns(expand(saved, active, ctx.stb_ver))
+
+
+def run_policy_history_replay(spark: SparkSession, source: str, as_of=None, day: int = 1, stb_ver: str = "v532",
+                              root: str | None = None) -> DataFrame:
+    """Saves today's and tomorrow's history, then rebuilds the target day's policy rows from it."""
+    cat, root = Catalog(spark, source), root or work_dir(spark, "replay")
+    for saved_day in (0, 1):
+        replace_history(spark, cat, RunContext.of(as_of, saved_day), root)
+    return replayed_policy_rows(cat, RunContext.of(as_of, day, stb_ver), root)
+
+
 def history_day_diff(slot: DataFrame, as_of) -> DataFrame:
     """Slots saved on exactly one of the two days (day 0 and day 1 of ``as_of``), in one scan."""
     a, b = RunContext.of(as_of, 0), RunContext.of(as_of, 1)
@@ -119,30 +171,21 @@ def backfill_rows(slot: DataFrame, dates: DateRange) -> DataFrame:
     return schedule.active_dates(slot, dates, "save_date").select("save_date", *SLOT_COLUMNS)
 
 
-def history_backfill_range(spark: SparkSession, cat: Catalog, dates: DateRange, table_path: str) -> DataFrame:
-    """Writes each date's slot history as that date's partition; a re-run replaces those dates only.
+def history_backfill_range(spark: SparkSession, cat: Catalog, dates: DateRange, root: str) -> DataFrame:
+    """Replaces the slot history of every date of the range, in one write and at one moment.
 
-    One job writes every date with a non-empty copy (dynamic partition overwrite); dates of the range
-    left without rows are then emptied one by one, so no stale day survives a re-run.
+    Dates without active slots end empty, and dates outside the range stay as they are.
     """
-    rows = backfill_rows(cat["slot"], dates)
-    schema = history_schema("slot")
-    written = rows.select(*schema.fieldNames())
-    (written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("save_date").parquet(table_path))
-    present = {r.save_date for r in rows.select("save_date").distinct().collect()}
-    for d8 in dates.d8_list():
-        if d8 not in present and history_store.partition_rows(spark, table_path, d8, schema) > 0:
-            history_store.replace_day(spark, written.limit(0), "slot_hist", table_path, d8, schema)
-    stored = history_store.read_history(spark, table_path, schema)
-    return stored.filter(F.col("save_date").isin(dates.d8_list())).select(
+    copy = write_copy(spark, backfill_rows(cat["slot"], dates), root, "slot_hist", "save_date")
+    commit_days(spark, root, {"slot_hist": copy}, dates.d8_list(), "save_date")
+    return read_history(spark, root, "slot_hist", dates.d8_list()).select(
         "save_date", "slot_id", "start_dt", "end_dt", "nudge_id")
 
 
 def run_history_backfill_range(spark: SparkSession, source: str, first=None, last=None, time_of_day=None,
-                               table_path: str | None = None) -> DataFrame:
+                               root: str | None = None) -> DataFrame:
     return history_backfill_range(spark, Catalog(spark, source), DateRange.of(first, last, time_of_day),
-                                  table_path or work_dir(spark, "slot_hist") + "/slot_hist")
+                                  root or work_dir(spark, "slot_hist"))
 
 
 def slot_runs(history: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from slotcast.context import RunContext
 from slotcast.functions.lists import split_id_list, tokens
 from slotcast.operators.selection import lower_median
-from slotcast.schemas import DEVICE_PROFILE_COLUMNS
 from slotcast.sources.catalog import Catalog
 
 RAW_COLUMNS = ["stb_id", "exclude_all_yn", "seg_ids", "exclude_menu_ids", "load_seq"]
@@ -152,6 +151,3 @@ def run_segment_heavy_hitters_approx(spark: SparkSession, source: str, as_of=Non
     est = approx_token_counts(Catalog(spark, source)["stb_info"], RunContext.of(as_of), drop_empty=True)
     return est.orderBy(F.col("devices").desc(), F.col("seg_token")).limit(k)
 
-
-def project_profiles(df: DataFrame) -> DataFrame:
-    return df.select(*DEVICE_PROFILE_COLUMNS)

@@ -73,10 +73,6 @@ class Catalog(Mapping):
         return Catalog(self.spark, self.root, self.layout, self.validate, frames)
 
 
-def load_catalog(spark: SparkSession, root: str, validate: bool = False) -> Catalog:
-    return Catalog(spark, root, validate=validate)
-
-
 def source_catalog_load(spark: SparkSession, root: str) -> DataFrame:
     """Reads all twelve source tables with declared schemas (failing on a missing column or a type
     mismatch, naming both) and returns one row per table with its full row count.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,21 +26,37 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Creates ``path`` with ``text``: written to a hidden sibling, then renamed into place.
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Creates ``path`` with ``text`` in one step, unless it exists; returns whether this call made it.
 
-    The rename never replaces an existing file, so a record once visible is never rewritten.
+    The text is written under a hidden name first. A hard link (shared file systems) or a rename (HDFS)
+    then gives it its name; neither replaces a file that another run created in the meantime.
     """
     jvm = spark.sparkContext._jvm
     fs, target = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), "." + target.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    own = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    local = fs.getUri().getScheme() == "file"
+    if local:
+        source, goal = own.toUri().getPath(), target.toUri().getPath()
+        os.makedirs(os.path.dirname(goal), exist_ok=True)
+        with open(source, "w", encoding="utf-8") as out:
+            out.write(text)
+        try:
+            os.link(source, goal)
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(source)
+    out = fs.create(own, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, target):
-        raise IOError(f"could not publish {path}: it already exists")
+    if not fs.exists(target) and fs.rename(own, target):
+        return True
+    fs.delete(own, False)
+    return False
 
 
 def read_text(spark: SparkSession, path: str) -> str:

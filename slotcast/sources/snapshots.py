@@ -2,26 +2,24 @@
 
 Each run writes its documents as a new version folder ``<root>/<name>-<stamp>`` (Parquet by default,
 any Spark format allowed). Spark marks a completely written folder with ``_SUCCESS``; a version
-without it is incomplete, is never published, and a re-run of the same version may replace it. A
-complete version is immutable: a re-run with the same clock reuses it.
+without it is incomplete and is never published. Every attempt has a folder of its own.
 
-The stable name resolves through an append-only log ``<root>/_aliases/<name>/``: publishing adds one
-record naming the version, created under a hidden name and renamed into place, and readers take the
-newest record. Publishing is therefore a single atomic step, older versions stay readable, and an
+The stable name resolves through numbered records in ``<root>/_aliases/<name>/``: publishing adds one
+that names the version, and readers take the record with the highest number, whatever the clocks of the
+machines say. Publishing is therefore a single atomic step, older versions stay readable, and an
 empty version is never published, so the name keeps its previous version.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.sources.fs import exists, list_names, read_text, write_text_atomically
+from slotcast.sources.fs import exists
+from slotcast.sources.records import add_record, last_record, read_record, record_numbers
 
 
 @dataclass(frozen=True)
@@ -80,21 +78,25 @@ def _alias_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_aliases/{name}"
 
 
-def publish(spark: SparkSession, root: str, version: Version) -> bool:
-    """Points the stable name at ``version`` when it is complete and not empty; returns whether it did."""
+def publish(spark: SparkSession, root: str, version: Version) -> int | None:
+    """Points the stable name at ``version`` and returns the publication's number (1, 2, ...).
+
+    An incomplete or empty version is not published and gives None.
+    """
     if version.rows <= 0 or not is_complete(spark, version.path):
-        return False
-    record = json.dumps({"version": version.version, "path": version.path, "rows": version.rows, "published_ns": time.time_ns()})
-    entry = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
-    write_text_atomically(spark, f"{_alias_dir(root, version.name)}/{entry}", record)
-    return True
+        return None
+    record = {"version": version.version, "path": version.path, "rows": version.rows}
+    return add_record(spark, _alias_dir(root, version.name), lambda _: record)
+
+
+def publications(spark: SparkSession, root: str, name: str) -> dict[int, dict]:
+    """Every publication under the name by its number: version, path and rows."""
+    folder = _alias_dir(root, name)
+    return {number: read_record(spark, folder, number) for number in record_numbers(spark, folder)}
 
 
 def _current_record(spark: SparkSession, root: str, name: str) -> dict | None:
-    records = [n for n in list_names(spark, _alias_dir(root, name)) if n.endswith(".json") and not n.startswith(".")]
-    if not records:
-        return None
-    return json.loads(read_text(spark, f"{_alias_dir(root, name)}/{records[-1]}"))
+    return last_record(spark, _alias_dir(root, name))[1] or None
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:

@@ -7,7 +7,6 @@ from slotcast.functions.timestamps import is_compact_datetime
 from slotcast.jobs import daily
 from slotcast.operators.lookups import exposure_display_policies
 from slotcast.plans import history
-from slotcast.plans.documents import policy_documents
 from slotcast.sources import snapshots
 from tests.rows import LOOKUPS, catalog, frame, slot_rows
 
@@ -36,22 +35,12 @@ def test_empty_first_run_does_not_block_a_full_one(spark, scratch):
 def test_backfill_empties_a_day_without_slots(spark, scratch):
     days = DateRange.of("2024-01-10", "2024-01-11", "09:00:00")
     both = catalog(spark, [dict(slot_id=1, **JANUARY)])
-    assert history.history_backfill_range(spark, both, days, f"{scratch}/h").count() == 2
+    assert history.history_backfill_range(spark, both, days, scratch).count() == 2
     one = catalog(spark, [dict(slot_id=1, start_dt="20240111000000", end_dt="20240112000000")])
-    rows = history.history_backfill_range(spark, one, days, f"{scratch}/h").collect()
+    rows = history.history_backfill_range(spark, one, days, scratch).collect()
     assert [r.save_date for r in rows] == ["20240111"]
 
 
-def test_empty_rebuild_removes_the_days_documents(spark, scratch):
-    cat = catalog(spark, [dict(slot_id=1, **JANUARY)], slot_seg=[(1, 1)])
-    ctx = RunContext.of("2024-01-10 00:00:00", 0)
-    docs = policy_documents(cat, ctx)
-    stored = daily.store_day_documents(spark, docs, f"{scratch}/docs")
-    key = stored.select("stb_ver", "log_time").first()
-    assert stored.count() == 1
-    assert daily.store_day_documents(spark, docs.limit(0), f"{scratch}/docs", tuple(key)).count() == 0
-
-
 def test_display_policies_by_hand(spark):
     slots = frame(spark, "slot", slot_rows(*[dict(slot_id=i, exposure_id=e) for i, e in enumerate(["1", "2", "7", "9", None])]))
     attr = frame(spark, "exposure_slot_attr", LOOKUPS["exposure_slot_attr"] + [("9", "1", 1, 2, 3, 4)])

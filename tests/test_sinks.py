@@ -8,8 +8,7 @@ from slotcast.context import RunContext
 from slotcast.jobs import daily, devices
 from slotcast.plans import history
 from slotcast.plans.documents import policy_documents
-from slotcast.schemas import history_schema
-from slotcast.sources import history_store, snapshots
+from slotcast.sources import snapshots
 from slotcast.sources.catalog import Catalog
 from tests.rows import catalog
 
@@ -30,7 +29,7 @@ def test_history_replace_is_idempotent_and_local(spark, sf001, scratch):
     assert [r.deleted for r in second] == [r.inserted for r in first]
     assert _counts(spark, scratch, ctx.save_date) == {r.table: r.inserted for r in first}
     assert _counts(spark, scratch, other.save_date) == before_other
-    whole = history_store.read_history(spark, f"{scratch}/slot_hist", history_schema("slot"))
+    whole = history.read_history(spark, scratch, "slot_hist")
     assert dict(whole.groupBy("save_date").count().collect()) == {
         other.save_date: before_other["slot_hist"], ctx.save_date: first[0].inserted}
 
@@ -90,12 +89,14 @@ def test_replace_day_documents_law(spark, sf001):
     ctx0, ctx1 = RunContext.of("2024-02-15 09:05:32", 0), RunContext.of("2024-02-15 09:05:32", 1)
     x = policy_documents(cat, ctx0).unionByName(policy_documents(cat, ctx1))
     y = policy_documents(cat, ctx1.shifted(hours=2))
-    once = daily.replace_day_documents(x, y)
-    twice = daily.replace_day_documents(once.select("doc"), y)
+    once = daily.replace_day_documents(x, y, [ctx1])
+    twice = daily.replace_day_documents(once.select("doc"), y, [ctx1])
     assert sorted(r.doc for r in once.select("doc").collect()) == sorted(r.doc for r in twice.select("doc").collect())
     kept_other_day = once.filter(F.col("log_time") == ctx0.log_time).count()
     assert kept_other_day == policy_documents(cat, ctx0).count()
     assert once.filter(F.col("log_time") == ctx1.log_time).count() == y.count()
+    emptied = daily.replace_day_documents(x, y.limit(0), [ctx1])
+    assert {r.log_time for r in emptied.select("log_time").distinct().collect()} == {ctx0.log_time}
 
 
 def test_device_snapshot_one_record_per_device(spark, sf001, scratch):
@@ -119,18 +120,3 @@ def test_merge_same_batch_twice_changes_nothing(spark, sf001):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     full = device_profiles(stb, ctx, keep_seq=True)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, full.select(*once.columns).collect()))
-
-
-def test_stored_day_documents_replace_only_their_day(spark, sf001, scratch):
-    cat = Catalog(spark, sf001)
-    ctx0, ctx1 = RunContext.of("2024-02-15 09:05:32", 0), RunContext.of("2024-02-15 09:05:32", 1)
-    table = f"{scratch}/docs"
-    daily.store_day_documents(spark, policy_documents(cat, ctx0), table)
-    daily.store_day_documents(spark, policy_documents(cat, ctx1), table)
-    fresh = policy_documents(cat, ctx1.shifted(hours=2))
-    stored = daily.store_day_documents(spark, fresh, table)
-    want = daily.replace_day_documents(policy_documents(cat, ctx0).unionByName(policy_documents(cat, ctx1)), fresh)
-    stored_docs = sorted(r.doc for r in stored.collect())
-    assert stored_docs == sorted(r.doc for r in want.collect())
-    again = daily.store_day_documents(spark, fresh, table)
-    assert sorted(r.doc for r in again.collect()) == stored_docs
