@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB) for the fan-out of policy rows and its aggregates, at the default parameters
-(as_of 2024-02-15 09:05:32, day 1, stb_ver 'v532'). Template ``txt`` is JSON text, compared parsed."""
+(as_of 2024-02-15 09:05:32, day 1, stb_ver 'v532')."""
 
 # Policy fan-out keys of one or more days: (day label, T, D) rows in ``days``.
-_FANOUT = """
+FANOUT = """
 SELECT d.k, s.slot_id, l.seg_id, m.stb_type AS stb_group, sm.model AS stb_model, s.exposure_id, d.t, d.d8
 FROM slot s JOIN days d ON s.start_dt IS NOT NULL AND (
     (d.d8 || '000000' >= s.start_dt AND d.d8 || '000000' <= coalesce(s.end_dt, s.start_dt))
@@ -17,7 +17,7 @@ LEFT JOIN stb_model sm ON sm.stb_type = m.stb_type
 
 _NEXT_DAY = """
 WITH days AS (SELECT 1 AS k, '20240216090532' AS t, '20240216' AS d8),
-f AS (""" + _FANOUT + ")"
+f AS (""" + FANOUT + ")"
 
 POLICY_MODEL_COUNTS = _NEXT_DAY + """
 SELECT stb_model, count(*) AS documents, count(DISTINCT slot_id) AS slots FROM f GROUP BY stb_model
@@ -29,7 +29,7 @@ SELECT f.seg_id, max('seg_' || CAST(f.seg_id AS VARCHAR) || '_' || g.seg_name) A
 FROM f JOIN seg g ON g.seg_id = f.seg_id GROUP BY f.seg_id
 """
 
-SLOT_POLICY_FANOUT_OUTLIERS = _NEXT_DAY + """,
+SLOT_POLICYFANOUT_OUTLIERS = _NEXT_DAY + """,
 counted AS (SELECT slot_id, exposure_id, count(*) AS fanout FROM f GROUP BY slot_id, exposure_id),
 linked AS (
   SELECT l.slot_id, count(*) AS segment_links FROM slot_seg l JOIN seg g ON g.seg_id = l.seg_id
@@ -44,7 +44,7 @@ WHERE fanout > 5 * placement_median
 SNAPSHOT_VERSION_DIFF = """
 WITH days AS (SELECT * FROM (VALUES (0, '20240215090532', '20240215'), (1, '20240216090532', '20240216'))
               AS v(k, t, d8)),
-f AS (""" + _FANOUT + """)
+f AS (""" + FANOUT + """)
 SELECT slot_id, seg_id, stb_model, count(*) FILTER (WHERE k = 0) AS old_n, count(*) FILTER (WHERE k = 1) AS new_n
 FROM f GROUP BY slot_id, seg_id, stb_model HAVING count(*) FILTER (WHERE k = 0) <> count(*) FILTER (WHERE k = 1)
 """
@@ -54,24 +54,18 @@ FROM f GROUP BY slot_id, seg_id, stb_model HAVING count(*) FILTER (WHERE k = 0)
 REPLACE_DAY_DOCUMENTS = """
 WITH days AS (SELECT * FROM (VALUES (0, '20240215090532', '20240215'), (2, '20240216110532', '20240216'))
               AS v(k, t, d8)),
-f AS (""" + _FANOUT + """)
+f AS (""" + FANOUT + """)
 SELECT substr(d8, 1, 4) || '.' || substr(d8, 5, 2) || '.' || substr(d8, 7, 2) AS log_time, t AS nudge_date,
        slot_id, seg_id, coalesce(stb_model, '') AS stb_model
 FROM f
 """
 
+# Without ``txt``, which hand-worked rows test.
 POLICY_ROWS_DATE_RANGE = """
 WITH days AS (SELECT 0 AS k, strftime(d, '%Y%m%d') || '090532' AS t, strftime(d, '%Y%m%d') AS d8
               FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) r(d)),
-st AS (SELECT (SELECT value FROM system_setting WHERE name = 'base_color') AS base,
-              (SELECT value FROM system_setting WHERE name = 'acc_color') AS acc),
-f AS (""" + _FANOUT + """)
+f AS (""" + FANOUT + """)
 SELECT substr(f.d8, 1, 4) || '.' || substr(f.d8, 5, 2) || '.' || substr(f.d8, 7, 2) AS log_time, f.slot_id,
-  f.seg_id, f.stb_group, f.stb_model, f.exposure_id,
-  CASE WHEN s.text_id IS NOT NULL THEN CAST(to_json([
-      '<span style="color:' || st.base || '">' || nt.front_text || '</span><span style="color:' || st.acc
-        || '"><b>',
-      '</b></span><span style="color:' || st.base || '">' || nt.back_text || '</span>']) AS VARCHAR)
-  ELSE replace(replace(s.manual_text, 'ㅴacc_colorㅴ', st.acc), 'ㅴbase_colorㅴ', st.base) END AS txt
-FROM f JOIN slot s ON s.slot_id = f.slot_id CROSS JOIN st LEFT JOIN nudge_text nt ON nt.text_id = s.text_id
+  f.seg_id, f.stb_group, f.stb_model, f.exposure_id
+FROM f
 """

@@ -54,3 +54,17 @@ FROM (SELECT stb_id, tok, 'new' AS side FROM n WHERE tok <> ''
         AND NOT EXISTS (SELECT 1 FROM n WHERE n.stb_id = o.stb_id AND n.tok = o.tok))
 GROUP BY tok
 """)
+
+DEVICE_PROFILE_VERSIONS = """
+WITH loads AS (""" + PROFILE_SELECT + """ FROM stb_info),
+marked AS (
+  SELECT *, lag((exclude_all_yn, seg_ids, exclude_menu_ids)) OVER w IS DISTINCT FROM
+            (exclude_all_yn, seg_ids, exclude_menu_ids) AS starts
+  FROM loads WINDOW w AS (PARTITION BY stb_id ORDER BY load_seq)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY stb_id ORDER BY load_seq) AS version FROM marked),
+runs AS (
+  SELECT stb_id, version, min(load_seq) AS from_seq, count(*) AS loads, first(exclude_all_yn) AS exclude_all_yn,
+         first(seg_ids) AS seg_ids, first(exclude_menu_ids) AS exclude_menu_ids
+  FROM numbered GROUP BY stb_id, version)
+SELECT *, lead(from_seq) OVER (PARTITION BY stb_id ORDER BY version) AS to_seq FROM runs
+"""

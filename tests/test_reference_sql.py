@@ -4,7 +4,7 @@ import pytest
 
 from slotcast.jobs import daily, devices
 from slotcast.plans import (audience, audience_sql, durations, durations_sql, history, history_sql, policy,
-                            policy_sql, profiles, profiles_sql, quality, quality_sql, ranges, slots, slots_sql)
+                            policy_sql, profile_versions, profiles, profiles_sql, quality, quality_sql, ranges, slots, slots_sql)
 from slotcast.sources import catalog
 from tests.support import assert_same, duck
 
@@ -57,7 +57,9 @@ CASES = [
     ("slot_duration_stats", durations.run_slot_duration_stats, durations_sql.SLOT_DURATION_STATS, ()),
     ("placement_peak_overlap", durations.run_placement_peak_overlap, durations_sql.PLACEMENT_PEAK_OVERLAP, ()),
     ("source_catalog_load", catalog.source_catalog_load, catalog.SOURCE_CATALOG_COUNTS_SQL, ()),
-    ("policy_rows_date_range", policy.run_policy_rows_date_range, policy_sql.POLICY_ROWS_DATE_RANGE, ("txt",)),
+    ("policy_rows_date_range", lambda *source: policy.run_policy_rows_date_range(*source).drop("txt"),
+     policy_sql.POLICY_ROWS_DATE_RANGE, ()),
+    ("device_profile_versions", profile_versions.run_device_profile_versions, profiles_sql.DEVICE_PROFILE_VERSIONS, ()),
     ("snapshot_version_diff", daily.run_snapshot_version_diff, policy_sql.SNAPSHOT_VERSION_DIFF, ()),
     ("replace_day_documents", daily.run_replace_day_documents, policy_sql.REPLACE_DAY_DOCUMENTS, ()),
     ("daily_policy_run", daily.run_daily_policy_run, history_sql.DAILY_POLICY_RUN_METRICS, ()),
