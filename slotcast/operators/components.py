@@ -30,8 +30,11 @@ def connected_components(edges: DataFrame, item: str, hub: str, max_rounds: int
             "_i", F.col("_l").alias("_old"), F.least(F.col("_l"), F.coalesce(F.col("_nl"), F.col("_l"))).alias("_l"))
         # Pointer jumping: a label is itself an item of the same component, so an item may also take
         # its label's label. Chains then shorten geometrically instead of by one hop per round.
-        via = stepped.select(F.col("_i").alias("_j"), F.col("_l").alias("_jl"))
-        jumped = stepped.join(via, F.col("_l") == F.col("_j"), "left").select(
+        # Each different label is looked up once, and only those that lead further are joined back, so a
+        # label that most items already share brings no rows together.
+        via = stepped.select(F.col("_i").alias("_j"), F.col("_l").alias("_jl")).filter("_jl < _j").join(
+            stepped.select(F.col("_l").alias("_j")).distinct(), "_j", "left_semi")
+        jumped = stepped.join(small(via), F.col("_l") == F.col("_j"), "left").select(
             "_i", "_old", F.least(F.col("_l"), F.coalesce(F.col("_jl"), F.col("_l"))).alias("_l"))
         nxt = jumped.select("_i", "_l", (F.col("_l") < F.col("_old")).alias("_moved")).checkpoint()
         moved = nxt.filter("_moved").count()

@@ -26,7 +26,11 @@ def device_prompt_plan(cat: Catalog, ctx: RunContext) -> DataFrame:
     places = active.join(small(capacity), "exposure_id").select(
         "slot_id", "exposure_id", "capacity",
         F.struct(F.col("slot_idx").isNull().alias("last"), "slot_idx", F.col("slot_id").alias("slot")).alias("place"))
-    targets = slot_targets(cat, ctx).join(places, "slot_id").drop("slot_id")
+    # A device that lists a segment sees at most the segment's first slots of a placement, as its menu is the same
+    # for all of them.
+    first = Window.partitionBy("seg_token", "exposure_id").orderBy("place")
+    targets = slot_targets(cat, ctx).join(places, "slot_id").withColumn("rank", F.row_number().over(first)).filter(
+        "rank <= capacity").drop("slot_id", "rank")
     shown = skew_safe_join(device_tokens(cat, ctx), targets, ["seg_token"], "stb_id").filter(~menu_blocked())
     ordered = shown.groupBy("stb_id", "exposure_id", "capacity").agg(F.sort_array(F.collect_set("place")).alias("places"))
     kept = ordered.select("stb_id", "exposure_id", F.posexplode(F.slice("places", F.lit(1), F.col("capacity"))))

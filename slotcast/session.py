@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,13 +24,10 @@ RUNTIME_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Applies the settings; one that the deployment pins to another value is an error."""
     for key, value in RUNTIME_CONF.items():
-        try:
-            if spark.conf.get(key, None) != value:
-                spark.conf.set(key, value)
-        except Exception:
-            # Some deployments pin configuration; the jobs still run with the pinned values.
-            pass
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -71,6 +69,20 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/slotcast/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Holds a session setting at ``value`` for a while."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def start_with_state_partitions(spark: SparkSession, state_partitions: int | None, start):
     """Runs ``start()`` with ``state_partitions`` shuffle partitions for the stream's stateful operator.
 
@@ -79,10 +91,5 @@ def start_with_state_partitions(spark: SparkSession, state_partitions: int | Non
     """
     if not state_partitions:
         return start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
         return start()
-    finally:
-        spark.conf.set(key, previous)
