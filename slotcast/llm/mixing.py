@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.llm.ranking import group_ids, random_position, running_total
-from slotcast.llm.tables import read_table, saved
+from slotcast.llm.tables import read_table, saved, unused_name, with_row_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -69,10 +69,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A document cut by its source's budget comes whole if at least half of its words are taken. Every row
     counts by itself, also without a doc_id or with a repeated one.
     """
-    keyed = saved(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed")
-    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
-    mix = mix_sources(keyed, keep=("_key",), **options).filter("size > 0").select("_key", times.alias("_times")).filter("_times > 0")
-    return keyed.join(mix, "_key").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    key, time = unused_name(docs, "row_key"), unused_name(docs, "time")
+    keyed = with_row_key(docs, key)
+    taken = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    mix = mix_sources(keyed, keep=(key,), **options).filter("size > 0").select(key, F.sequence(F.lit(1), taken).alias(time), taken.alias("n"))
+    chosen = mix.filter("n > 0").select(key, time)
+    return keyed.join(chosen, key).withColumn(time, F.explode(time)).select(*docs.columns)
 
 
 def run_source_mix(spark: SparkSession, source: str) -> DataFrame:

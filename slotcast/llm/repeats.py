@@ -17,13 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.llm.bit_tables import bit_table, marked
 from slotcast.llm.tables import read_table, saved
 from slotcast.llm.words import chunks, column_bytes, mix, polynomial
 
 LENGTH = 400
-#: Repeated pieces are marked in a bit table of this fixed size; when it fills up, more text is compared.
-TABLE_BITS = 27
-SLICE_BITS = 16
 #: Bytes of surrounding text whose suffixes are sorted at once, in whole groups. Small sorts stay in the
 #: processor's cache, and few ranks pack more of them into one key.
 SORT_BYTES = 1 << 16
@@ -88,49 +86,12 @@ def _pieces(length: int):
     return run
 
 
-def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One packed slice of the bit table for each group of cells; cells come sorted."""
-    number, bits = None, np.zeros(1 << SLICE_BITS, bool)
-
-    def flush() -> pa.RecordBatch:
-        rows = [] if number is None else [number]
-        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(
-            [np.packbits(bits).tobytes() for _ in rows], pa.binary())], ["slice", "bits"])
-
-    for batch in batches:
-        slices, cells = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
-        for own in np.unique(slices):
-            if own != number:
-                yield flush()
-                number = int(own)
-                bits[:] = False
-            bits[cells[slices == own]] = True
-    yield flush()
-
-
 def piece_tables(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Bit tables of the pieces that stand in several places, and of those with different surroundings."""
     found = saved(texts.mapInArrow(_pieces(length), "piece long, content long, place long").groupBy("piece").agg(
         F.min("place").alias("first"), F.max("place").alias("last"),
         (F.min("content") < F.max("content")).alias("mixed")).filter("first < last").select("piece", "mixed"), "pieces")
-    return _bit_table(found), _bit_table(found.filter("mixed"))
-
-
-def _bit_table(pieces: DataFrame) -> np.ndarray:
-    cell = F.shiftrightunsigned("piece", 64 - TABLE_BITS)
-    cells = pieces.select(F.shiftright(cell, SLICE_BITS).cast("int").alias("slice"),
-                          cell.bitwiseAND(F.lit((1 << SLICE_BITS) - 1)).cast("int").alias("cell"))
-    packed = cells.repartition("slice").sortWithinPartitions("slice").mapInArrow(_bits, "slice int, bits binary")
-    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    size = 1 << (SLICE_BITS - 3)
-    for number, bits in packed.toLocalIterator():
-        table[number * size:(number + 1) * size] = np.frombuffer(bits, np.uint8)
-    return table
-
-
-def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    cell = hashes >> np.uint64(64 - TABLE_BITS)
-    return (table[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
+    return bit_table(found, "piece"), bit_table(found.filter("mixed"), "piece")
 
 
 def _surroundings(repeated, mixed, length: int):
@@ -139,10 +100,10 @@ def _surroundings(repeated, mixed, length: int):
         for batch in batches:
             nodes, ids = batch.column(0), batch.column(2)
             for first, texts, hashes, low, high, content, part, bounds in _anchors(batch.column(1), length):
-                hit = _marked(repeated.value, hashes)
+                hit = marked(repeated.value, hashes)
                 texts, hashes, low, high, content = (x[hit] for x in (texts, hashes, low, high, content))
                 rows, starts = pa.array(first + texts), bounds[texts]
-                data = [part[a:b].tobytes() if m else None for a, b, m in zip(low, high, _marked(mixed.value, hashes))]
+                data = [part[a:b].tobytes() if m else None for a, b, m in zip(low, high, marked(mixed.value, hashes))]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(hashes.view(np.int64)), pa.array(content.view(np.int64)), nodes.take(rows), ids.take(rows),
                     pa.array(low - starts), pa.array(high - starts), pa.array(data, pa.binary())],

@@ -9,23 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slotcast.llm.ranking import group_ids, random_position, running_total
-from slotcast.llm.tables import read_table, saved
-from slotcast.session import work_dir
+from slotcast.llm.tables import read_table, saved, unused_name, with_row_key
+from slotcast.session import setting, work_dir
 
 
-def interleave_shards(docs: DataFrame, shards: int, seed: int = 0, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def interleave_shards(docs: DataFrame, shards: int, seed: int = 0, keep: tuple[str, ...] = ("doc_id",),
+                      shuffle_by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Columns `keep` of every row with its `shard` (0 to shards - 1) and `slot` (0, 1, ... in the shard).
 
     Row counts of two shards differ by one at most. Null is a source of its own; null and empty texts
     count like others. Repeated rows each get a place of their own. With fewer rows than shards, some
     shards stay empty; an empty table gives an empty result. An input column named `shard` or `slot`
-    is replaced.
+    is replaced. Rows are shuffled by the columns `shuffle_by`.
     """
     rows = saved(docs.select(
         F.struct(*keep).alias("row"), F.col("source").alias("of"), F.col("doc_id").alias("id"),
-        random_position(seed, F.col("doc_id")).alias("position")), "shards")
+        random_position(seed, *map(F.col, shuffle_by)).alias("position")), "shards")
     total = rows.count()
     sources = group_ids(rows, "of").withColumnRenamed("of", "_of")
     rows = rows.join(sources, F.col("of").eqNullSafe(F.col("_of"))).drop("_of", "of")
@@ -38,23 +40,29 @@ def interleave_shards(docs: DataFrame, shards: int, seed: int = 0, keep: tuple[s
     ).select(*[F.col("row")[c].alias(c) for c in keep if c not in ("shard", "slot")], "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Writes one folder per shard, its rows in the order of their slots."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
-def stored_shards(docs: DataFrame, shards: int) -> DataFrame:
+def stored_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Writes whole rows of `docs` into shards in the session's work folder; returns them as read from there.
 
-    Places are worked out on row keys alone, so that texts move only to be joined with their place and written.
+    Places are worked out on row keys alone. Texts move once: a row's random position, known before, tells
+    nearly its place in the order of all rows, so rows and places that belong to one shard meet in the
+    tasks that write it. Every file holds its rows in the order of their slots. An input column named
+    `shard` or `slot` is replaced.
     """
     spark = docs.sparkSession
-    keyed = saved(docs.drop("shard", "slot").withColumn("_key", F.monotonically_increasing_id()), "keyed")
-    places = interleave_shards(keyed, shards, keep=("_key",))
-    sharded = keyed.join(places, "_key").drop("_key")
+    rows = docs.drop("shard", "slot")
+    key, stretch = unused_name(rows, "row_key"), unused_name(rows, "stretch")
+    keyed = with_row_key(rows, key)
+    by = ("doc_id", key)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stretches = shards * max(1, tasks // shards)
+    near = F.floor(random_position(seed, *map(F.col, by)) * stretches).cast("int").alias(stretch)
+    places = saved(interleave_shards(keyed, shards, seed, keep=by, shuffle_by=by).select(key, near, "shard", "slot"), "places")
     path = work_dir(spark, "sharded")
-    write_shards(sharded, path)
-    return spark.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
+    with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        placed = keyed.select("*", near).repartition(stretch).join(places.repartition(stretch), [stretch, key])
+        placed.drop(stretch, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    schema = T.StructType([*rows.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def run_document_shards(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:

@@ -41,3 +41,37 @@ def test_sizes_and_checksums_come_from_the_shards(spark, scratch):
     stored = [(t or "").encode() for t in texts]
     assert sorted((r.doc_id, r.size, r.text_crc32) for r in result.collect()) == [
         (i, len(t) + 16, crc32(t)) for i, t in enumerate(stored)]
+
+
+CLASHING = "doc_id long, text string, source string, n_words string, kept string, items int, row_key int, time int, n_chars long"
+
+
+def clashing(texts):
+    return [(i, t, f"s{i % 2}", "own", "mine", i, i, i, len(t or "")) for i, t in enumerate(texts)]
+
+
+def test_lines_and_benchmark_passages_go_and_columns_stay(spark, scratch):
+    prose = [".\n".join(words(f"p{i}x{j}y", 12) for j in range(9)) + "." for i in range(3)]
+    rows = clashing([prose[0] + "\nAll rights reserved.", None, "", "short", prose[1] + " " + words("item", 60), prose[2]])
+    spark.createDataFrame([(1, words("item", 60))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, CLASHING)
+    cleaned = corpus_pipeline.clean(spark, docs, scratch)
+    assert sorted(map(tuple, cleaned.collect())) == [
+        (*rows[0][:1], prose[0], *rows[0][2:-1], len(prose[0])), rows[4], rows[5]]
+    kept = corpus_pipeline.drop_contaminated(spark, cleaned, scratch).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 5] and kept[0].n_words == "own"
+
+
+def test_whole_pipeline_keeps_documents_and_columns(spark, scratch):
+    texts = [".\n".join(words(f"t{i}x{j}y", 12) for j in range(9)) + "." for i in range(20)]
+    rows = clashing([*texts, texts[3], texts[4] + " end.", None, words("item", 80)])
+    spark.createDataFrame(rows, CLASHING).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, words("item", 60))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, scratch)
+    assert out.columns == [*CLASHING.replace(",", "").split()[::2], "shard", "slot"]
+    found = out.collect()
+    assert {tuple(r)[:-2] for r in found} == set(rows[:20])
+    assert len({(r.shard, r.slot) for r in found}) == len(found)
+    spark.createDataFrame([], CLASHING).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/none/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
