@@ -18,6 +18,7 @@ from slotcast.operators.joins import small
 from slotcast.operators.targeting import active_segments
 from slotcast.plans.profiles import device_profiles
 from slotcast.sources.catalog import Catalog
+from slotcast.sources.scratch import written
 
 
 def default_seed(profiles: DataFrame, seg: DataFrame) -> int | None:
@@ -63,7 +64,8 @@ def lookalike(profiles: DataFrame, seed: int) -> DataFrame:
 
 def run_segment_lookalike(spark: SparkSession, source: str, seed: int | None = None, as_of=None) -> DataFrame:
     cat = Catalog(spark, source)
-    profiles = device_profiles(cat["stb_info"], RunContext.of(as_of))
+    # Every step reads the profiles, so they are built and stored once.
+    profiles = written(device_profiles(cat["stb_info"], RunContext.of(as_of)).select("stb_id", "exclude_all_yn", "seg_ids"), "profiles")
     if seed is None:
         seed = default_seed(profiles, cat["seg"])
     if seed is None:

@@ -69,11 +69,6 @@ def split_point(stb_info: DataFrame, split=None) -> Column:
     return F.lit(int(split) if split is not None else 0).cast("bigint")
 
 
-def profile_tokens(profiles: DataFrame, column: str = "seg_ids") -> DataFrame:
-    """(stb_id, token) once per profile and distinct non-empty element."""
-    return profiles.select("stb_id", F.explode(tokens(F.col(column))).alias("token"))
-
-
 def run_segment_device_counts(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Profiles listing each distinct ``seg_ids`` element ('' and padded values are their own tokens)."""
     p = device_profiles(Catalog(spark, source)["stb_info"], RunContext.of(as_of))
@@ -87,41 +82,42 @@ def run_menu_opt_out_counts(spark: SparkSession, source: str, as_of=None) -> Dat
     return t.groupBy("menu_id").agg(F.count(F.lit(1)).alias("devices"))
 
 
-def old_and_new_profiles(stb_info: DataFrame, ctx: RunContext, split=None) -> tuple[DataFrame, DataFrame]:
+def old_and_new_profiles(stb_info: DataFrame, split=None) -> DataFrame:
+    """Per device its profile before the split load (NULL if it had none) and its current one, in one aggregation."""
     cut = split_point(stb_info, split)
-    old = device_profiles(stb_info.filter(F.col("load_seq") < cut), ctx)
-    new = device_profiles(stb_info, ctx)
-    return old, new
+    load = F.struct("load_seq", F.struct(
+        F.coalesce("exclude_all_yn", F.lit("N")).alias("exclude_all_yn"), "seg_ids", "exclude_menu_ids").alias("profile"))
+    return stb_info.groupBy("stb_id").agg(
+        F.max(F.when(F.col("load_seq") < cut, load)).alias("old"), F.max(load).alias("new")).select(
+        "stb_id", F.col("old.profile").alias("old"), F.col("new.profile").alias("new"))
 
 
-def device_profile_diff(stb_info: DataFrame, ctx: RunContext, split=None) -> DataFrame:
-    """Devices whose profile a newer load added or changed (lists compared element by element)."""
-    old, new = old_and_new_profiles(stb_info, ctx, split)
-    o = old.select("stb_id", F.struct("exclude_all_yn", "seg_ids", "exclude_menu_ids").alias("_o"))
-    n = new.select("stb_id", F.struct("exclude_all_yn", "seg_ids", "exclude_menu_ids").alias("_n"))
-    j = n.join(o, "stb_id", "left")
-    change = F.when(F.col("_o").isNull(), F.lit("added")).when(~F.col("_o").eqNullSafe(F.col("_n")), F.lit("changed"))
-    return j.select("stb_id", change.alias("change")).filter(F.col("change").isNotNull())
+def device_profile_diff(stb_info: DataFrame, split=None) -> DataFrame:
+    """Devices whose profile a newer load added or changed; equal raw lists are equal element by element."""
+    change = F.when(F.col("old").isNull(), "added").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    return old_and_new_profiles(stb_info, split).select("stb_id", change.alias("change")).filter("change is not null")
 
 
 def run_device_profile_diff(spark: SparkSession, source: str, as_of=None, split=None) -> DataFrame:
-    return device_profile_diff(Catalog(spark, source)["stb_info"], RunContext.of(as_of), split)
+    return device_profile_diff(Catalog(spark, source)["stb_info"], split)
+
 
+def segment_churn(stb_info: DataFrame, split=None) -> DataFrame:
+    """Per token: devices that joined it (new devices included) and devices that left it.
 
-def segment_churn(stb_info: DataFrame, ctx: RunContext, split=None) -> DataFrame:
-    """Per token: devices that joined it (new devices included) and devices that left it."""
-    old, new = old_and_new_profiles(stb_info, ctx, split)
-    o = profile_tokens(old).select("stb_id", "token", F.lit(1).alias("_in_old"))
-    n = profile_tokens(new).select("stb_id", "token", F.lit(1).alias("_in_new"))
-    j = n.join(o, ["stb_id", "token"], "full")
-    out = j.groupBy(F.col("token").alias("seg_token")).agg(
-        F.count(F.when(F.col("_in_old").isNull(), 1)).alias("gained"),
-        F.count(F.when(F.col("_in_new").isNull(), 1)).alias("lost"))
-    return out.filter((F.col("gained") > 0) | (F.col("lost") > 0))
+    Both lists stand in one row, so their differences are taken there and only counted afterwards.
+    """
+    both = old_and_new_profiles(stb_info, split).select(
+        *[tokens(split_id_list(F.col(f"{side}.seg_ids"))).alias(side) for side in ("old", "new")])
+    moves = both.select(F.explode(F.concat(
+        F.transform(F.array_except("new", "old"), lambda t: F.struct(t.alias("seg_token"), F.lit(1).alias("gained"), F.lit(0).alias("lost"))),
+        F.transform(F.array_except("old", "new"), lambda t: F.struct(t.alias("seg_token"), F.lit(0).alias("gained"), F.lit(1).alias("lost"))),
+    )).alias("move")).select("move.*")
+    return moves.groupBy("seg_token").agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
 
 
 def run_segment_churn(spark: SparkSession, source: str, as_of=None, split=None) -> DataFrame:
-    return segment_churn(Catalog(spark, source)["stb_info"], RunContext.of(as_of), split)
+    return segment_churn(Catalog(spark, source)["stb_info"], split)
 
 
 def run_distinct_devices_approx(spark: SparkSession, source: str, rsd: float = 0.005) -> DataFrame:
@@ -130,24 +126,19 @@ def run_distinct_devices_approx(spark: SparkSession, source: str, rsd: float = 0
     return s.agg(F.approx_count_distinct("stb_id", rsd).cast("double").alias("devices"))
 
 
-def approx_token_counts(stb_info: DataFrame, ctx: RunContext, rsd: float = 0.01,
-                        drop_empty: bool = False) -> DataFrame:
-    """Per token, a HyperLogLog++ estimate of the profiles listing it; sketches merge map-side, so a
-    token held by a third of all devices costs one sketch per task, not one row per device."""
-    p = device_profiles(stb_info, ctx)
-    toks = F.array_distinct("seg_ids")
-    if drop_empty:
-        toks = tokens(F.col("seg_ids"))
-    t = p.select("stb_id", F.explode(toks).alias("seg_token"))
-    return t.groupBy("seg_token").agg(F.approx_count_distinct("stb_id", rsd).cast("double").alias("devices"))
+def token_counts(stb_info: DataFrame, ctx: RunContext) -> DataFrame:
+    """Profiles listing each distinct element. A profile lists it once, so a count that combines map-side
+    costs less than a sketch of device ids and has no error."""
+    listed = device_profiles(stb_info, ctx).select(F.explode(F.array_distinct("seg_ids")).alias("seg_token"))
+    return listed.groupBy("seg_token").agg(F.count(F.lit(1)).cast("double").alias("devices"))
 
 
 def run_segment_device_counts_approx(spark: SparkSession, source: str, as_of=None) -> DataFrame:
-    return approx_token_counts(Catalog(spark, source)["stb_info"], RunContext.of(as_of))
+    return token_counts(Catalog(spark, source)["stb_info"], RunContext.of(as_of))
 
 
 def run_segment_heavy_hitters_approx(spark: SparkSession, source: str, as_of=None, k: int = 20) -> DataFrame:
-    """The ``k`` largest segments by estimated profile count ('' ignored): a top-k report."""
-    est = approx_token_counts(Catalog(spark, source)["stb_info"], RunContext.of(as_of), drop_empty=True)
-    return est.orderBy(F.col("devices").desc(), F.col("seg_token")).limit(k)
+    """The ``k`` largest segments by profile count ('' ignored): a top-k report."""
+    counts = token_counts(Catalog(spark, source)["stb_info"], RunContext.of(as_of)).filter("seg_token <> ''")
+    return counts.orderBy(F.col("devices").desc(), F.col("seg_token")).limit(k)
 

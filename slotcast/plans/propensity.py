@@ -26,6 +26,7 @@ from slotcast.functions.lists import split_id_list
 from slotcast.plans.profiles import latest_rows
 from slotcast.session import work_dir
 from slotcast.sources.catalog import Catalog
+from slotcast.sources.scratch import written
 
 # Segment and menu tokens number a few thousand, so collisions in this space stay rare.
 HASH_FEATURES = 1 << 15
@@ -52,7 +53,7 @@ def labelled_features(stb_info: DataFrame) -> DataFrame:
 
 def opt_out_propensity(stb_info: DataFrame, iterations: int = 50, seed: int = 7) -> DataFrame:
     data = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_FEATURES, binary=True).transform(
-        labelled_features(stb_info)).repartition(stb_info.sparkSession.sparkContext.defaultParallelism).persist()
+        written(labelled_features(stb_info), "features"))
     train = data.filter(F.col("label").isNotNull() & ~is_test_id(F.col("stb_id")))
     lr = LogisticRegression(maxIter=iterations)
     grid = [{lr.regParam: reg, lr.elasticNetParam: mix} for reg, mix in REGULARISATION_GRID]

@@ -7,7 +7,8 @@ loses them. A replayed batch overwrites its own folders: a restart neither loses
 Every `compact_every` batches the current state is also written under the batch's id to `base_rows`
 and `base_slots`; readers start there, so a read does not grow with the age of the stream.
 
-Slots that arrive twice in one micro-batch count as their newest file has them.
+Slots that arrive twice in one micro-batch count as their newest file has them, and of files written at the
+same moment as the one whose name comes last.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from slotcast.context import RunContext
 from slotcast.plans.policy import expand, select_policy_columns, stamped_active
 from slotcast.schemas import POLICY_ROW_SCHEMA, SOURCE_SCHEMAS
 from slotcast.sources.catalog import Catalog
-from slotcast.sources.fs import exists, list_names
+from slotcast.streaming.folders import complete_after, newest_complete
 
 ARRIVED = "_arrived"
 
@@ -30,22 +31,18 @@ def slot_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.schema(SOURCE_SCHEMAS["slot"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select("*", F.col("_metadata.file_modification_time").alias(ARRIVED))
-
-
-def _complete(spark: SparkSession, table: str, kind: str) -> list[int]:
-    """Ids of the batches whose slot list, written last, is complete."""
-    names = list_names(spark, f"{table}/{kind}") if exists(spark, f"{table}/{kind}") else []
-    ids = [int(n.partition("=")[2]) for n in names if n.startswith("batch=")]
-    return sorted(i for i in ids if exists(spark, f"{table}/{kind}/batch={i:012d}/_SUCCESS"))
+    arrived = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return reader.parquet(folder).select("*", arrived.alias(ARRIVED))
 
 
 def _current(spark: SparkSession, table: str, upto: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The newest rows and the known slots, each with the ``batch`` they come from."""
-    bases = [b for b in _complete(spark, table, "base_slots") if upto is None or b < upto]
-    base = max(bases, default=-1)
-    parts = [("base_", base)] if bases else []
-    parts += [("", b) for b in _complete(spark, table, "slots") if b > base and (upto is None or b <= upto)]
+    """The newest rows and the known slots, each with the ``batch`` they come from.
+
+    A batch counts once its slot list, written last, is complete.
+    """
+    base = newest_complete(spark, f"{table}/base_slots", "batch", upto)
+    parts = [] if base is None else [("base_", base)]
+    parts += [("", b) for b in complete_after(spark, f"{table}/slots", "batch", base, upto)]
 
     def read(kind: str, schema) -> DataFrame:
         out = spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))

@@ -22,7 +22,8 @@ from slotcast.context import RunContext
 from slotcast.plans.profiles import normalise
 from slotcast.schemas import DEVICE_PROFILE_COLUMNS, SOURCE_SCHEMAS
 from slotcast.session import start_with_state_partitions
-from slotcast.sources.fs import exists, list_names
+from slotcast.sources.fs import exists
+from slotcast.streaming.folders import complete_after, newest_complete
 
 
 def load_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,24 +43,11 @@ PROFILE_ROW_SCHEMA = ("stb_id string, exclude_all_yn string, service_day string,
                       "exclude_menu_ids array<string>, load_seq bigint")
 
 
-def _folders(spark: SparkSession, table: str, base_before: int | None = None) -> tuple[int | None, list[int]]:
-    """The newest complete base (older than ``base_before`` when given) and the complete batch ids."""
-    bases, batches = [], []
-    for name in list_names(spark, table):
-        kind, _, ident = name.partition("=")
-        if kind in ("base", "batch") and ident.isdigit() and exists(spark, f"{table}/{name}/_SUCCESS"):
-            (bases if kind == "base" else batches).append(int(ident))
-    if base_before is not None:
-        bases = [b for b in bases if b < base_before]
-    return (max(bases) if bases else None), sorted(batches)
-
-
 def _current_rows(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
     # A base is rebuilt only from older bases, so a replayed batch never reads the folder it rewrites.
-    base, batches = _folders(spark, table, upto)
+    base = newest_complete(spark, table, "base", upto)
     paths = [] if base is None else [f"{table}/base={base:012d}"]
-    paths += [f"{table}/batch={b:012d}" for b in batches
-              if (base is None or b > base) and (upto is None or b <= upto)]
+    paths += [f"{table}/batch={b:012d}" for b in complete_after(spark, table, "batch", base, upto)]
     if not paths:
         return spark.createDataFrame([], PROFILE_ROW_SCHEMA)
     rows = spark.read.schema(PROFILE_ROW_SCHEMA).parquet(*paths)
