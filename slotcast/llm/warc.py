@@ -78,10 +78,16 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = CAPTURED_AT) -
     rows.select("address", "payload").dropDuplicates(["address"]).write.parquet(f"{path}/payloads")
 
 
+def header_field(name: str, value: str) -> Column:
+    """What a header says on the line of its own that `name` has; urls can't hold a line."""
+    found = F.regexp_extract("header", rf"\r\n{name}: {value}\r\n", 1)
+    return F.when(found != "", found)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of an archive as its exact bytes: header, HTTP head, payload of a response, end."""
     records, payloads = spark.read.parquet(f"{path}/records"), spark.read.parquet(f"{path}/payloads")
-    body = F.when(F.col("header").contains("WARC-Type: revisit"), F.lit(b"")).otherwise(F.col("payload"))
+    body = F.when(header_field("WARC-Type", r"(\w+)") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     return records.join(payloads, "address").select(
         F.concat(F.encode("header", "UTF-8"), body, F.encode(F.lit(END + END), "UTF-8")).alias("record"),
         "header", "payload")
@@ -92,19 +98,15 @@ def read_page_records(spark: SparkSession, path: str) -> DataFrame:
 
     A payload whose digest differs from the one in a record's header stops the job.
     """
-    def field(name: str, value: str) -> Column:
-        found = F.regexp_extract("header", rf"\r\n{name}: {value}\r\n", 1)
-        return F.when(found != "", found)
-
     payloads = spark.read.parquet(f"{path}/payloads").select(
         "address", F.octet_length("payload").cast("long").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"))
-    checked = F.when(F.col("payload_digest") == field("WARC-Payload-Digest", "sha1:([A-Z2-7]+)"),
+    checked = F.when(F.col("payload_digest") == header_field("WARC-Payload-Digest", "sha1:([A-Z2-7]+)"),
                      F.col("payload_digest")).otherwise(F.raise_error(F.lit("stored payload differs from its digest")))
     return spark.read.parquet(f"{path}/records").join(payloads, "address").select(
-        field("WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"), "payload_bytes",
-        checked.alias("payload_digest"), field("WARC-Type", r"(\w+)").alias("record_type"),
-        field("WARC-Refers-To", r"<urn:page:(-?\d+)>").cast("long").alias("refers_to"))
+        header_field("WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"), "payload_bytes",
+        checked.alias("payload_digest"), header_field("WARC-Type", r"(\w+)").alias("record_type"),
+        header_field("WARC-Refers-To", r"<urn:page:(-?\d+)>").cast("long").alias("refers_to"))
 
 
 def run_page_archive(spark: SparkSession, source: str) -> DataFrame:

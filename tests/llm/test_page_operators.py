@@ -8,7 +8,7 @@ from slotcast.llm.warc import read_page_records, read_records, write_archive
 
 
 def test_archive_round_trip(spark, scratch):
-    rows = [(1, "http://a/1", "same é"), (2, None, "same é"), (3, "http://a/3\r\nX: y", None), (4, "u", ""), (5, "u", "own"),
+    rows = [(1, "http://a/1", "same é"), (2, None, "same é"), (3, "http://a/3\r\nX: y", None), (4, "u WARC-Type: revisit", ""), (5, "u?WARC-Type: revisit", "own"),
             (5, "u", "own")]
     write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/a")
     got = read_page_records(spark, f"{scratch}/a").collect()
@@ -21,6 +21,7 @@ def test_archive_round_trip(spark, scratch):
     for r in read_records(spark, f"{scratch}/a").collect():
         head, _, block = bytes(r.record).partition(b"\r\n\r\n")
         size = int(head.split(b"\r\nContent-Length: ")[1].split(b"\r\n")[0])
+        assert (b"own" in block) == (b"page:5>" in head.split(b"Refers")[0])
         assert len(block) == size + 4 and block.endswith(b"\r\n\r\n")
 
 

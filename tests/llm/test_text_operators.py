@@ -60,9 +60,9 @@ def test_near_copy_groups_equal_all_pairs(spark, texts, size, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
-@pytest.mark.parametrize("keep_first", [True, False])
-def test_repeats_equal_every_substring(spark, texts, keep_first):
-    length, raw = 40, [(t or "").encode() for t in texts]
+@pytest.mark.parametrize("keep_first,length", [(True, 40), (False, 40), (True, 400), (False, 400)])
+def test_repeats_equal_every_substring(spark, texts, keep_first, length):
+    raw = [(t or "").encode() for t in texts]
     first, count = {}, {}
     for i, b in enumerate(raw):
         for s in range(len(b) - length + 1):
