@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.context import POLICY_SNAPSHOT_NAME, DateRange, RunContext
-from slotcast.plans.documents import policy_documents, policy_documents_of_dates
+from slotcast.operators import targeting
+from slotcast.plans.documents import document_column, policy_documents, policy_documents_of_dates
+from slotcast.plans.policy import expand_slot_level, slot_level, stamped_active, with_device_models
+from slotcast.schemas import SLOT_COLUMNS
 from slotcast.session import work_dir
 from slotcast.sources import snapshots
 from slotcast.sources.catalog import Catalog
@@ -61,6 +64,33 @@ def publish_audited(spark: SparkSession, attempt: Attempt, root: str) -> int | N
     return None if attempt.faulty_slots else snapshots.publish(spark, root, attempt.version)
 
 
+def publish_sound_slots(spark: SparkSession, cat: Catalog, ctx: RunContext, root: str, name: str) -> DataFrame:
+    """Publishes the documents of all slots that can be shown, and sets the others aside with their faults.
+
+    A slot is faulty if its text is no list of strings or its extra information is no JSON. Such slots are
+    written whole to ``<name>-faulty-slots`` for repair. Returns, per slot with policy rows, its selected
+    rows, its documents in the new version and its faults. If no document is left, or the written version
+    doesn't hold every sound row once, the name keeps what it read before.
+    """
+    active = slot_level(cat, stamped_active(cat["slot"], ctx)).withColumns({
+        "text_fault": F.col("_items").isNull(), "ext_info_fault": ~F.col("_ext_valid")})
+    broken = F.col("text_fault") | F.col("ext_info_fault")
+    aside = f"{root.rstrip('/')}/{name}-faulty-slots/{ctx.version_stamp}-{uuid.uuid4().hex[:12]}"
+    active.filter(broken).select(*SLOT_COLUMNS, "text_fault", "ext_info_fault").write.parquet(aside)
+    sound = expand_slot_level(cat, active.filter(~broken), ctx.stb_ver)
+    docs = sound.select("slot_id", "seg_id", "stb_model", document_column(F.lit(ctx.iso_timestamp)).alias("doc"))
+    attempt = write_audited(spark, sound, docs, root, name, ctx.version_stamp)
+    published = publish_audited(spark, attempt, root) is not None
+    links = cat["slot_seg"].join(targeting.active_segments(cat["seg"]).select("seg_id"), "seg_id", "left_semi")
+    faulty = spark.read.parquet(aside).select("slot_id", "text_fault", "ext_info_fault")
+    left_out = with_device_models(cat, faulty.join(links, "slot_id")).groupBy("slot_id", "text_fault", "ext_info_fault").agg(
+        F.count(F.lit(1)).alias("selected"))
+    shown = spark.read.parquet(attempt.audit).select(
+        "slot_id", "selected", F.when(F.lit(published), F.col("written")).otherwise(0).alias("published"),
+        F.lit(False).alias("text_fault"), F.lit(False).alias("ext_info_fault"))
+    return shown.unionByName(left_out.select("slot_id", "selected", F.lit(0).cast("long").alias("published"), "text_fault", "ext_info_fault"))
+
+
 DOCUMENTS = "slot_id bigint, seg_id bigint, stb_model string, doc string, log_time string"
 
 

@@ -104,3 +104,19 @@ def test_replay_ignores_later_changes(spark, scratch):
     later = catalog(spark, [dict(TWO_SLOTS[0], manual_text="['changed']")])
     assert sorted(map(repr, history.replayed_policy_rows(later, ctx, scratch).collect())) == want
     assert len(want) == 8
+
+
+def test_faulty_slots_are_set_aside(spark, scratch):
+    slots = [TWO_SLOTS[0], dict(TWO_SLOTS[0], slot_id=2, manual_text="["), dict(TWO_SLOTS[0], slot_id=3, ext_info="{"),
+             dict(TWO_SLOTS[0], slot_id=4, manual_text="[", ext_info="")]
+    links = [(1, 1), (1, 1), (2, 1), (2, 2), (3, 1), (3, 3), (4, 2)]
+    ctx = RunContext.of("2024-01-12 09:00:00", 0)
+    run = lambda own: sorted(map(tuple, publishing.publish_sound_slots(
+        spark, catalog(spark, own, slot_seg=links, slot_stb_model=[(3, "G1")]), ctx, scratch, NAME).collect()))
+    assert run(slots) == [(1, 2, 2, False, False), (2, 1, 0, True, False), (3, 6, 0, False, True)]
+    assert [r.slot_id for r in snapshots.read_alias(spark, scratch, NAME).collect()] == [1, 1]
+    # Without a sound slot the name keeps its documents.
+    assert run(slots[1:2]) == [(2, 1, 0, True, False)]
+    assert snapshots.read_alias(spark, scratch, NAME).count() == 2
+    aside = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/{NAME}-faulty-slots")
+    assert sorted(r.slot_id for r in aside.collect()) == [2, 2, 3, 4]
