@@ -2,7 +2,8 @@
 
 Places that can start a repeat are found first. Every string of `length` bytes holds an anchor: the
 half-length piece with the smallest hash among those around it, the same piece in every copy of the
-string. Pieces that occur in one place only are dropped. The text around the others goes, grouped by
+string. Pieces that occur in one place only are dropped. Places of very frequent pieces are first reduced to
+one for each different text around them, so that no task gets them all. The text around the others goes, grouped by
 piece, to tasks that sort all its suffixes by their first `length` bytes. Where neighbours in suffix
 order are equal, a suffix has a previous factor of that length if its group holds an earlier position,
 and a next one if it holds a later position. Equal texts count as one, with a number of copies.
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm.bit_tables import bit_table, marked
@@ -22,6 +23,8 @@ from slotcast.llm.tables import read_table, saved
 from slotcast.llm.words import chunks, column_bytes, mix, polynomial
 
 LENGTH = 400
+#: Places of pieces with more of them are reduced before they are compared, in so many parts for equal texts.
+OFTEN, PARTS = 1 << 12, 8
 #: Bytes of surrounding text whose suffixes are sorted at once, in whole groups. Small sorts stay in the
 #: processor's cache, and few ranks pack more of them into one key.
 SORT_BYTES = 1 << 16
@@ -86,15 +89,17 @@ def _pieces(length: int):
     return run
 
 
-def piece_tables(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit tables of the pieces that stand in several places, and of those with different surroundings."""
+def piece_tables(texts: DataFrame, length: int) -> tuple[np.ndarray, ...]:
+    """Bit tables of the pieces that stand in several places, of those with different surroundings, and of the
+    very frequent ones among these."""
     found = saved(texts.mapInArrow(_pieces(length), "piece long, content long, place long").groupBy("piece").agg(
         F.min("place").alias("first"), F.max("place").alias("last"),
-        (F.min("content") < F.max("content")).alias("mixed")).filter("first < last").select("piece", "mixed"), "pieces")
-    return bit_table(found, "piece"), bit_table(found.filter("mixed"), "piece")
+        (F.min("content") < F.max("content")).alias("mixed"), (F.count(F.lit(1)) > OFTEN).alias("often")
+    ).filter("first < last").select("piece", "mixed", "often"), "pieces")
+    return tuple(bit_table(rows, "piece") for rows in (found, found.filter("mixed"), found.filter("mixed and often")))
 
 
-def _surroundings(repeated, mixed, length: int):
+def _surroundings(repeated, mixed, often, length: int):
     """Surroundings of every anchor whose piece is repeated, with their text only if they differ by place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +111,8 @@ def _surroundings(repeated, mixed, length: int):
                 data = [part[a:b].tobytes() if m else None for a, b, m in zip(low, high, marked(mixed.value, hashes))]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(hashes.view(np.int64)), pa.array(content.view(np.int64)), nodes.take(rows), ids.take(rows),
-                    pa.array(low - starts), pa.array(high - starts), pa.array(data, pa.binary())],
-                    ["piece", "content", "node", "id", "start", "end", "data"])
+                    pa.array(low - starts), pa.array(high - starts), pa.array(data, pa.binary()), pa.array(marked(often.value, hashes))],
+                    ["piece", "content", "node", "id", "start", "end", "data", "often"])
     return run
 
 
@@ -140,8 +145,10 @@ def suffix_keys(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray
 
 
 def _repeated_spans(length: int, keep_first: bool):
-    """Spans of each text that are covered by repeated strings; rows come sorted by piece.
+    """Spans of each text that are covered by repeated strings; rows come sorted by group, mostly a piece.
 
+    A group of a very frequent piece holds equal surroundings only. Its first place is passed on, with its piece,
+    to be compared with the other groups' places.
     Equal surroundings in several places are repeated throughout. One of each stays for comparison, and
     only where a piece has different ones are their suffixes sorted.
     """
@@ -171,8 +178,9 @@ def _repeated_spans(length: int, keep_first: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[int, int, int]] = []
         waiting: list[tuple] = []
+        passed: list[tuple] = []
         group: dict[int, list] = {}
-        piece = None
+        piece, kept = None, None
 
         def close_group() -> None:
             alone = []
@@ -180,7 +188,9 @@ def _repeated_spans(length: int, keep_first: bool):
                 if own[1]:
                     out.extend([] if keep_first else [(own[0][1], own[0][2], own[0][3])])
                 alone.append(own[0])
-            if len(alone) > 1 and all(r[4] is not None for r in alone):
+            if kept is not None:
+                passed.extend((kept, content, *own[0]) for content, own in group.items())
+            elif len(alone) > 1 and all(r[4] is not None for r in alone):
                 waiting.extend(alone)
             group.clear()
 
@@ -190,20 +200,24 @@ def _repeated_spans(length: int, keep_first: bool):
 
         def flush() -> pa.RecordBatch:
             sort_waiting()
-            batch = pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(3)],
-                                               ["node", "start", "end"])
+            # Places passed on have a piece; spans have none.
+            rows = [(None, None, None, *o, None) for o in out] + passed
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], pa.binary() if i == 6 else pa.int64()) for i in range(7)],
+                ["piece", "content", "id", "node", "start", "end", "data"])
             out.clear()
+            passed.clear()
             return batch
 
         for batch in batches:
-            for own, content, node, first, start, end, data in zip(
-                    *(batch.column(i).to_pylist() for i in range(7)), strict=True):
+            for own, content, node, first, start, end, data, whole in zip(
+                    *(batch.column(i).to_pylist() for i in range(8)), strict=True):
                 if own != piece:
                     close_group()
-                    piece = own
+                    piece, kept = own, whole
                     if len(waiting) * 2 * length > SORT_BYTES:
                         sort_waiting()
-                    if len(out) > 50_000:
+                    if len(out) + len(passed) > 50_000:
                         yield flush()
                 if end - start < length:
                     continue
@@ -260,12 +274,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     spark = docs.sparkSession
     rows = docs.select(F.struct(*keep).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("node"), "text")
     texts = rows.select("node", "text", F.col("id").cast("long"))
-    repeated, mixed = (spark.sparkContext.broadcast(t) for t in piece_tables(texts, length))
-    around = texts.mapInArrow(_surroundings(repeated, mixed, length), (
-        "piece long, content long, node long, id long, start long, end long, data binary"))
-    firsts = ["piece", "node", "start", "id"]
-    spans = around.repartition("piece").sortWithinPartitions(*firsts).mapInArrow(
-        _repeated_spans(length, keep_first), "node long, start long, end long").groupBy("node").agg(
+    tables = [spark.sparkContext.broadcast(t) for t in piece_tables(texts, length)]
+    around = texts.mapInArrow(_surroundings(*tables, length), (
+        "piece long, content long, node long, id long, start long, end long, data binary, often boolean"))
+    places = ["content", "node", "id", "start", "end", "data"]
+    schema = "piece long, content long, id long, node long, start long, end long, data binary"
+
+    def compare(frame: DataFrame, group: Column, whole: Column) -> DataFrame:
+        grouped = frame.select(group.alias("group"), *places, whole.alias("whole")).repartition("group")
+        return grouped.sortWithinPartitions("group", "node", "start", "id").mapInArrow(_repeated_spans(length, keep_first), schema)
+
+    part = F.when(F.col("often"), F.xxhash64("piece", "content", F.pmod("node", F.lit(PARTS)))).otherwise(F.col("piece"))
+    found = saved(compare(around, part, F.when(F.col("often"), F.col("piece"))), "spans")
+    rest = compare(found.filter("piece is not null"), F.col("piece"), F.lit(None).cast("long"))
+    spans = found.filter("piece is null").unionByName(rest).groupBy("node").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
     copies = rows.filter(F.octet_length("text") >= length).groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("id").alias("first")).filter("copies > 1")

@@ -7,6 +7,7 @@ from math import log
 
 import pytest
 
+from slotcast.llm import repeats
 from slotcast.llm.contamination import benchmark_matches
 from slotcast.llm.likeness import score_likeness
 from slotcast.llm.mixing import mix_sources
@@ -61,7 +62,8 @@ def test_near_copy_groups_equal_all_pairs(spark, texts, size, percent):
 
 
 @pytest.mark.parametrize("keep_first,length", [(True, 40), (False, 40), (True, 400), (False, 400)])
-def test_repeats_equal_every_substring(spark, texts, keep_first, length):
+def test_repeats_equal_every_substring(spark, texts, keep_first, length, monkeypatch):
+    monkeypatch.setattr(repeats, "OFTEN", 3)
     raw = [(t or "").encode() for t in texts]
     first, count = {}, {}
     for i, b in enumerate(raw):
