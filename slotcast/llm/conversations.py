@@ -1,7 +1,7 @@
 """Repairs the turn structure of conversations with the cheapest edits.
 
-A repaired conversation has an optional system turn and then user and assistant turns by turns, the last
-one an assistant's, or no turn at all. Its rows can be kept (K), given another role (R) or deleted (D), and
+A repaired conversation has an optional system turn and then user and assistant taking turns, the assistant
+last, or no turn at all. Its rows can be kept (K), given another role (R) or deleted (D), and
 empty turns can be inserted (I). Blank and repeated turns must go; keeping a truncated one costs 1.
 
 What stands before a row is one of four states: nothing yet, system, user or assistant. Costs from the
@@ -41,7 +41,7 @@ ANSWER = {NOTHING: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
 KEPT = {"s": ((NOTHING,), SYSTEM), "u": ((NOTHING, SYSTEM, ASSISTANT), USER), "a": ((USER,), ASSISTANT)}
 
 #: A mark is one letter: a role's initial (- for others), in upper case when the turn is truncated (+ for
-#: others). Blank and repeated turns are told apart for the counts only, with their initial after them.
+#: others). Blank and repeated turns have marks of their own, whatever their role.
 BLANK, REPEATED = "0", "1"
 
 Matrix = tuple[tuple[tuple[int, int], ...], ...]
