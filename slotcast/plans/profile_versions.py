@@ -12,10 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.lists import split_id_list
+from slotcast.operators.joins import estimated_bytes
 from slotcast.sources.catalog import Catalog
 from slotcast.sources.scratch import written
 
 
+#: Stored bytes of loads that one range takes, so that larger tables have more ranges and not larger ones.
+RANGE_BYTES = 8 << 20
+
+
+def range_count(stb_info: DataFrame) -> int:
+    """The session's shuffle partitions, or more if the table needs them. Rows that don't come from files have no
+    known size; Spark then assumes one beyond any table's."""
+    usual = int(stb_info.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(stb_info) or 0
+    return max(usual, size // RANGE_BYTES) if size < 1 << 50 else usual
+
+
 def profile_versions(stb_info: DataFrame) -> DataFrame:
     """One row per device and unbroken run of loads with equal profiles, numbered from 1.
 
@@ -24,18 +37,19 @@ def profile_versions(stb_info: DataFrame) -> DataFrame:
     """
     profile = F.struct(F.coalesce("exclude_all_yn", F.lit("N")).alias("exclude_all_yn"), "seg_ids", "exclude_menu_ids")
     order = ["stb_id", "load_seq"]
-    sorted_loads = stb_info.select(*order, profile.alias("profile")).repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = range_count(stb_info)
+    sorted_loads = stb_info.select(*order, profile.alias("profile")).repartitionByRange(parts, *order).sortWithinPartitions(*order)
     loads = written(sorted_loads.withColumn("part", F.spark_partition_id()), "loads")
 
-    parts = Window.orderBy("part")
+    by_part = Window.orderBy("part")
     ends = loads.groupBy("part").agg(
         F.max(F.struct(*order, "profile")).alias("last"), F.min("stb_id").alias("stb_id")).select(
-        "part", "stb_id", F.lag("last").over(parts).alias("before"))
+        "part", "stb_id", F.lag("last").over(by_part).alias("before"))
     carried = ends.filter(F.col("before.stb_id") == F.col("stb_id")).select("part", "stb_id", F.col("before.profile").alias("carried"))
 
     inside = Window.partitionBy("stb_id", "part").orderBy("load_seq")
     known = F.coalesce(F.lag("profile").over(inside), F.col("carried"))
-    marked = loads.join(F.broadcast(carried), ["part", "stb_id"], "left").withColumn(
+    marked = loads.repartition(parts, "stb_id", "part").join(F.broadcast(carried), ["part", "stb_id"], "left").withColumn(
         "starts", (~F.col("profile").eqNullSafe(known)).cast("int"))
     runs = written(marked.withColumn("run", F.sum("starts").over(inside)).groupBy("stb_id", "part", "run").agg(
         F.min("load_seq").alias("from_seq"), F.count(F.lit(1)).alias("loads"), F.first("profile").alias("profile")), "runs")

@@ -5,7 +5,9 @@ from itertools import groupby
 
 import pytest
 
+from slotcast.plans import profile_versions as versions
 from slotcast.plans.profile_versions import profile_versions
+from slotcast.sources.catalog import Catalog
 from tests.rows import frame
 
 
@@ -35,3 +37,11 @@ def test_versions_equal_a_loop_over_loads(spark, adaptive):
 
 def test_no_loads(spark):
     assert profile_versions(frame(spark, "stb_info", [])).count() == 0
+
+
+def test_larger_tables_have_more_ranges(spark, sf0001, monkeypatch):
+    loads = Catalog(spark, sf0001)["stb_info"]
+    want = list(map(tuple, versions.profile_versions(loads).collect()))
+    monkeypatch.setattr(versions, "RANGE_BYTES", 4096)
+    assert versions.range_count(loads) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, versions.profile_versions(loads).collect()), key=str) == sorted(want, key=str)
