@@ -7,8 +7,9 @@ that linked sets must meet in one (a set of n shingles that needs c in common en
 The boundary is the largest size at which listing the subsets costs no more than entering and scanning
 lists. Sets that meet are counted against each other by scanning the lists of all their shingles.
 
-"Rarest" comes from counts over all documents, kept as one small class per hash cell in a table of
-fixed size. Cells that several shingles share only make lists longer; they lose no link.
+"Rarest" comes from counts over all documents. One bit per hash cell tells the shingles that are seen more
+than once, and there are more cells for more text. A smaller table has the frequency class of common ones.
+Cells that several shingles share only make lists longer; they lose no link.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from slotcast.llm.tables import read_table, saved
 from slotcast.llm.words import NOT_SPACE, column_words, mix, shingles
 from slotcast.operators.components import connected_components
 
-#: The class table has 2 to this power cells of one byte.
-CELL_BITS = 25
+#: There are 2 to this power bits at least and at most, and one for so many bytes of text in between.
+SEEN_BITS, TEXT_BYTES = (27, 32), 32
+#: The class table has 2 to this power cells of one byte, for shingles seen 2 to the power of COMMON times or more.
+CELL_BITS, COMMON = 24, 3
 #: Sets compared in one task at once; larger candidate groups are compared block against block.
 BLOCK_SETS = 512
 COLUMNS = 4096
@@ -67,39 +70,63 @@ def _slices(slice_bits: int, shingle: int):
     return run
 
 
-def _classes(slice_bits: int):
-    """Per slice, the largest frequency class of each cell: 0 for shingles seen once, then by powers of 2."""
+def _classes(slice_bits: int, seen_bits: int):
+    """Per slice, a bit for each cell with a shingle seen more than once, and the largest frequency class of each
+    cell with common ones, by powers of 2."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = [np.frombuffer(value, np.uint32).astype(np.uint64) | np.uint64(number << 32)
-                for batch in batches for number, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-        if not keys:
-            return
-        merged = np.concatenate(keys)
-        keys.clear()
-        merged.sort()
-        first = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
-        times = np.diff(np.append(first, len(merged)))
-        merged, times = merged[first][times > 1], times[times > 1]
-        if not len(merged):
-            return
-        cells = merged >> np.uint64(32 + slice_bits - CELL_BITS)
-        starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
-        classes = np.minimum(np.maximum.reduceat(np.log2(times), starts), 15).astype(np.uint8)
-        yield pa.RecordBatch.from_arrays([pa.array([cells[starts].astype(np.uint32).tobytes()], pa.binary()),
-                                          pa.array([classes.tobytes()], pa.binary())], ["cells", "classes"])
+        def count() -> pa.RecordBatch:
+            merged = np.concatenate(values)
+            values.clear()
+            merged.sort()
+            first = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
+            times = np.diff(np.append(first, len(merged)))
+            merged, times = merged[first][times > 1], times[times > 1]
+            seen = np.zeros(1 << (seen_bits - slice_bits), bool)
+            seen[merged >> np.uint32(32 + slice_bits - seen_bits)] = True
+            common = times >= 1 << COMMON
+            cells = merged[common] >> np.uint32(32 + slice_bits - CELL_BITS)
+            starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])[:len(cells)])
+            classes = np.maximum.reduceat(np.log2(times[common]), starts) if len(cells) else times[:0]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number], pa.int32())] + [pa.array([x.tobytes()], pa.binary()) for x in (
+                    np.packbits(seen), cells[starts], np.minimum(classes, 15).astype(np.uint8))],
+                ["slice", "seen", "cells", "classes"])
+
+        number, values = None, []
+        for batch in batches:
+            for own, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if own != number and values:
+                    yield count()
+                number = own
+                values.append(np.frombuffer(value, np.uint32))
+        if values:
+            yield count()
     return run
 
 
-def shingle_classes(docs: DataFrame, shingle: int) -> np.ndarray:
-    """Counts every shingle of all documents; returns the class table (2 ** CELL_BITS bytes)."""
+def shingle_classes(docs: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts every shingle of all documents; returns the packed bits of those seen more than once and the class
+    table (2 ** CELL_BITS bytes)."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    seen_bits = min(max((size // TEXT_BYTES).bit_length(), SEEN_BITS[0]), SEEN_BITS[1])
     bits = min(16, max(8, ceil(log2(4 * partitions))))
     found = docs.select("text").mapInArrow(_slices(bits, shingle), "slice int, data binary").repartition(
-        partitions, "slice").mapInArrow(_classes(bits), "cells binary, classes binary")
-    table = np.zeros(1 << CELL_BITS, np.uint8)
+        partitions, "slice").sortWithinPartitions("slice").mapInArrow(
+        _classes(bits, seen_bits), "slice int, seen binary, cells binary, classes binary")
+    seen, table = np.zeros((1 << bits, 1 << (seen_bits - bits - 3)), np.uint8), np.zeros((1 << bits, 1 << (CELL_BITS - bits)), np.uint8)
     for row in found.toLocalIterator():
-        table[np.frombuffer(row[0], np.uint32)] = np.frombuffer(row[1], np.uint8)
-    return table
+        seen[row[0]] = np.frombuffer(row[1], np.uint8)
+        table[row[0], np.frombuffer(row[2], np.uint32)] = np.frombuffer(row[3], np.uint8)
+    return seen.ravel(), table.ravel()
+
+
+def frequency_classes(tables: tuple[np.ndarray, np.ndarray], found: np.ndarray) -> np.ndarray:
+    """0 for shingles seen once, 1 for others that aren't common, and the classes of common ones."""
+    seen, table = tables
+    cells, common = (found >> np.uint64(49 - size.bit_length()) for size in (8 * len(seen), len(table)))
+    again = seen[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8) & 1
+    return np.where(again, np.maximum(table[common], 1), 0)
 
 
 def _light_keys(members: np.ndarray, percent: int) -> list[dict]:
@@ -110,7 +137,7 @@ def _light_keys(members: np.ndarray, percent: int) -> list[dict]:
             for c in subset_sizes(size, percent) for out in combinations(parts, size - c)]
 
 
-def _nodes(table, shingle: int, percent: int, boundary: int):
+def _nodes(tables, shingle: int, percent: int, boundary: int):
     """One row per document: set size, node, and for each new node its keys and members."""
     light_type = pa.list_(pa.struct([("key", pa.int64()), ("common", pa.int32())]))
     heavy_from = -(-percent * (boundary + 1) // 100)
@@ -128,7 +155,7 @@ def _nodes(table, shingle: int, percent: int, boundary: int):
                 rows = slice(words.first, words.first + len(own))
                 sizes[rows], nodes[rows] = own, node
                 texts = np.repeat(np.arange(len(own), dtype=np.uint64), own)
-                classes = table.value[found >> np.uint64(48 - CELL_BITS)].astype(np.uint64)
+                classes = frequency_classes(tables.value, found).astype(np.uint64)
                 ranked = np.sort(texts << np.uint64(49) | classes << np.uint64(45) | found >> np.uint64(3))
                 prefix = own + percent * own // -100 + 1
                 place = np.arange(len(found)) - np.repeat(bounds[:-1], own)
@@ -241,11 +268,11 @@ def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, keep:
     columns named like a result column are replaced.
     """
     spark = docs.sparkSession
-    table = spark.sparkContext.broadcast(shingle_classes(docs, shingle))
+    tables = spark.sparkContext.broadcast(shingle_classes(docs, shingle))
     rows = docs.select(F.struct(F.struct(*keep).alias("kept"), F.col("doc_id").alias("id")).alias("row"), "text")
     schema = (f"row {rows.schema['row'].dataType.simpleString()}, size long, node long, "
               "light array<struct<key:bigint,common:int>>, heavy array<bigint>, members binary")
-    nodes = saved(rows.mapInArrow(_nodes(table, shingle, percent, light_boundary(percent)), schema), "near-copies")
+    nodes = saved(rows.mapInArrow(_nodes(tables, shingle, percent, light_boundary(percent)), schema), "near-copies")
     links = saved(_light_links(nodes, percent).unionByName(_heavy_links(nodes, percent)), "near-copy-links")
     both = links.unionByName(links.select(F.col("hub").alias("node"), "hub"))
     joined = connected_components(both, "node", "hub")

@@ -5,9 +5,11 @@ import re
 from collections import Counter
 from math import log
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from slotcast.llm import repeats
+from slotcast.llm import near_copies, repeats
 from slotcast.llm.contamination import benchmark_matches
 from slotcast.llm.likeness import score_likeness
 from slotcast.llm.mixing import mix_sources
@@ -16,6 +18,7 @@ from slotcast.llm.quality import clean_lines
 from slotcast.llm.repeats import remove_repeats
 from slotcast.llm.sharding import interleave_shards
 from slotcast.llm.toxicity import score_toxicity
+from slotcast.llm.words import NOT_SPACE, column_words, shingles
 
 SCHEMA = "doc_id long, text string, source string, size string, component_id string"
 
@@ -61,6 +64,22 @@ def test_near_copy_groups_equal_all_pairs(spark, texts, size, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_larger_texts_get_more_cells_for_their_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SEEN_BITS", (14, 32))
+    monkeypatch.setattr(near_copies, "CELL_BITS", 14)
+    once = [" ".join(f"w{i}x{k}" for k in range(3000)) for i in range(60)]
+    twice = [" ".join(f"v{i}x{k}" for k in range(3000)) for i in range(20)]
+    tables = near_copies.shingle_classes(documents(spark, once + twice * 2 + ["a b c"] * 40), 1)
+
+    def classes(texts):
+        return np.concatenate([near_copies.frequency_classes(tables, shingles(w, 1)[0])
+                               for w in column_words(pa.array(texts), NOT_SPACE)])
+
+    assert (classes(once) == 0).mean() > 0.3
+    assert (classes(twice) > 0).all()
+    assert (classes(["a b c"]) == 5).all()
+
+
 @pytest.mark.parametrize("keep_first,length", [(True, 40), (False, 40), (True, 400), (False, 400)])
 def test_repeats_equal_every_substring(spark, texts, keep_first, length, monkeypatch):
     monkeypatch.setattr(repeats, "OFTEN", 3)
