@@ -100,6 +100,26 @@ def test_repeats_equal_every_substring(spark, texts, keep_first, length, monkeyp
     assert got == want
 
 
+def test_large_groups_of_strings_are_sorted_in_ranges(monkeypatch):
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 200)
+    rng = np.random.default_rng(1)
+    shared = rng.integers(97, 100, 60, np.uint8).tobytes()
+    texts = [rng.integers(97, 100, n, np.uint8).tobytes() + shared[k:k + 50] for n, k in zip(range(3, 60), range(57))]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+    def groups(size):
+        monkeypatch.setattr(repeats, "GROUP_BYTES", size)
+        out, largest = {}, 0
+        for number, (keys, starts) in enumerate(repeats.string_keys(data, offsets, 40)):
+            largest = max(largest, len(starts))
+            for key, start in zip(keys.tolist(), starts.tolist()):
+                out.setdefault((number, key), set()).add(start)
+        return sorted(map(sorted, out.values())), largest
+
+    (whole, most), (ranges, fewer) = groups(1 << 20), groups(500)
+    assert ranges == whole and fewer < most / 2 and max(map(len, whole)) > 1
+
+
 def test_benchmark_matches_by_hand(spark):
     item = " ".join(f"q{i}" for i in range(20))
     docs = documents(spark, [f"x, {item.upper()}! y", "q0 q1 q2", "it is SHORT one here", None, ""])
