@@ -2,14 +2,16 @@
 
 Documents with equal sets are one node. Small sets are light: each lists all its subsets of the size
 that a link needs in common, and two sets that list the same subset are linked without further test.
-Larger sets are heavy: each is entered in the inverted lists of its rarest shingles, enough of them
-that linked sets must meet in one (a set of n shingles that needs c in common enters n - c + 1 lists).
-The boundary is the largest size at which listing the subsets costs no more than entering and scanning
-lists. Sets that meet are counted against each other by scanning the lists of all their shingles.
-
-"Rarest" comes from counts over all documents. One bit per hash cell tells the shingles that are seen more
-than once, and there are more cells for more text. A smaller table has the frequency class of common ones.
-Cells that several shingles share only make lists longer; they lose no link.
+Larger sets are heavy: a hash splits all shingles into more parts than linked sets of that size can have
+differences, so linked sets have some part wholly in common. Each set is entered in one list per part, with others
+that have the same shingles there. Chance passages hardly ever fill a part, so few sets meet that aren't alike,
+however large the corpus. The boundary is the largest size at which listing the subsets costs no more than that.
+Sets that meet are counted against each other by all their shingles.
+
+One bit per hash cell tells the shingles that are seen more than once in all documents, and there are more cells for
+more text; a smaller table has the frequency class of common ones. A part with any other shingle is nowhere else and
+isn't listed, nor is a set with more of them than a link allows. Cells that several shingles share only make more
+parts listed; they lose no link.
 """
 
 from __future__ import annotations
@@ -129,6 +131,50 @@ def frequency_classes(tables: tuple[np.ndarray, np.ndarray], found: np.ndarray)
     return np.where(again, np.maximum(table[common], 1), 0)
 
 
+def size_classes(largest: int, percent: int) -> np.ndarray:
+    """Upper ends of classes of set sizes, such that a set is only linked within its class and the next ones to it."""
+    ends = [1]
+    while ends[-1] < largest:
+        ends.append(max(ends[-1] + 1, 100 * ends[-1] // percent))
+    return np.array([*ends, max(ends[-1] + 1, 100 * ends[-1] // percent)])
+
+
+def part_keys(found: np.ndarray, again: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the lists that each text's set is entered in, and their bounds by text.
+
+    A set is split once for its own size class and once for the next, where it can meet larger ones. Linked sets
+    share a part that isn't empty unless both have more than `spare` empty ones; only such sets list those.
+    """
+    own = np.diff(bounds)
+    texts = np.repeat(np.arange(len(own), dtype=np.uint64), own)
+    mixed = mix(found + np.uint64(1)) >> np.uint64(16)
+    ranked = np.sort(texts << np.uint64(49) | mixed << np.uint64(1) | again.astype(np.uint64))
+    hashes = ranked >> np.uint64(1) & np.uint64(2**48 - 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)), dtype=np.uint64)])
+    single = np.concatenate([[0], np.cumsum(ranked & np.uint64(1) == 0)])
+    linkable = np.diff(single[bounds]) <= own + percent * own // -100
+    ends = size_classes(int(own.max(initial=1)), percent)
+    keys, owners = [], []
+    for step in range(2):
+        size_class = np.searchsorted(ends, own) + step
+        differences = 2 * ends[size_class] * (100 - percent) // (100 + percent)
+        spare = 2 + differences // 10
+        parts = differences + 1 + spare
+        firsts = np.concatenate([[0], np.cumsum(parts)])
+        cells = firsts[:-1][texts] + (hashes >> np.uint64(16)).astype(np.int64) * parts[texts] // 2**32
+        cuts = np.searchsorted(cells, np.arange(firsts[-1] + 1))
+        owner = np.repeat(np.arange(len(own)), parts)
+        empty = cuts[1:] == cuts[:-1]
+        many = np.bincount(owner, empty, len(own)) > spare
+        listed = (single[cuts[1:]] == single[cuts[:-1]]) & (~empty | many[owner]) & linkable[owner]
+        place = (size_class[owner] << 32) + np.arange(firsts[-1]) - firsts[owner]
+        keys.append(mix((sums[cuts[1:]] - sums[cuts[:-1]])[listed] ^ mix(place[listed].astype(np.uint64) + np.uint64(1))))
+        owners.append(owner[listed])
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate(keys)[order].view(np.int64), np.searchsorted(owner[order], np.arange(len(own) + 1))
+
+
 def _light_keys(members: np.ndarray, percent: int) -> list[dict]:
     """All subsets of the needed sizes, each as a hash that doesn't depend on order."""
     parts = [int(x) for x in mix(members + np.uint64(1))]
@@ -154,14 +200,7 @@ def _nodes(tables, shingle: int, percent: int, boundary: int):
                 node = mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ own.astype(np.uint64)).view(np.int64)
                 rows = slice(words.first, words.first + len(own))
                 sizes[rows], nodes[rows] = own, node
-                texts = np.repeat(np.arange(len(own), dtype=np.uint64), own)
-                classes = frequency_classes(tables.value, found).astype(np.uint64)
-                ranked = np.sort(texts << np.uint64(49) | classes << np.uint64(45) | found >> np.uint64(3))
-                prefix = own + percent * own // -100 + 1
-                place = np.arange(len(found)) - np.repeat(bounds[:-1], own)
-                listed = (place < np.repeat(prefix, own)) & ((ranked >> np.uint64(45)) & np.uint64(15) > 0)
-                cuts = np.searchsorted(np.flatnonzero(listed), bounds)
-                keys = (ranked[listed] & np.uint64(2**49 - 1)).view(np.int64)
+                keys, cuts = part_keys(found, frequency_classes(tables.value, found) > 0, bounds, percent)
                 for i in np.flatnonzero(own):
                     row = words.first + int(i)
                     if int(node[i]) in seen:
@@ -243,7 +282,7 @@ def _light_links(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _heavy_links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Links among sets that meet in an inverted list, thinned to those that hold each group together."""
+    """Links among sets that meet in a list, thinned to those that hold each group together."""
     entries = nodes.filter("heavy is not null").select("node", F.explode("heavy").alias("key"))
     lists = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
     met = connected_components(entries.join(lists, "key").select("node", "key"), "node", "key")

@@ -1,12 +1,14 @@
 """Connected components of a bipartite graph (items linked through shared hubs), as DataFrames.
 
-Min-label propagation with pointer jumping: every item starts with its own id; each round a hub takes
-the smallest label of its items, an item the smallest label of its hubs, and then the label of its
-label. The hub and item minima are aggregations that combine map-side, so a hub linked to a third
-of all items costs one partial minimum per task. Labels are
-checkpointed to the shared checkpoint folder every round, which keeps the lineage short and lets a
-lost executor recompute at most one round. The loop ends when no label changes; the final label is
-the smallest item id in the component.
+Every hub is first replaced by links from its items to one of them. Then the graph shrinks: each round every
+linked item moves to the one that comes first among itself and its neighbours, in an order that a hash draws
+anew for the round. Links follow their ends, and those that fall together or become loops are dropped. A
+part of the items is left behind in every round, whatever the shape of the graph, so a long chain takes few rounds
+and later rounds are small. At the end, following the moves leads each item to the last one of its component.
+
+All minima are aggregations that combine map-side, so a hub linked to a third of all items costs one partial
+minimum per task. Each round's moves and links are written to the shared work folder, which keeps the plans short
+and lets a lost executor recompute at most one round.
 """
 
 from __future__ import annotations
@@ -14,28 +16,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.operators.joins import small
-from slotcast.session import checkpoint_root
+from slotcast.sources.scratch import written
+
+
+def _links(a: str, b: str) -> list:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def connected_components(edges: DataFrame, item: str, hub: str, max_rounds: int = 100_000) -> DataFrame:
-    """(item, label) for every item with at least one edge; ``edges`` has columns ``item`` and ``hub``."""
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(item).alias("_i"), F.col(hub).alias("_h")).distinct().checkpoint()
-    labels = e.select("_i").distinct().select("_i", F.col("_i").alias("_l")).checkpoint()
-    for _ in range(max_rounds):
-        hub_min = e.join(labels, "_i").groupBy("_h").agg(F.min("_l").alias("_hl"))
-        pulled = e.join(small(hub_min), "_h").groupBy("_i").agg(F.min("_hl").alias("_nl"))
-        stepped = labels.join(pulled, "_i", "left").select(
-            "_i", F.col("_l").alias("_old"), F.least(F.col("_l"), F.coalesce(F.col("_nl"), F.col("_l"))).alias("_l"))
-        # Pointer jumping: a label is itself an item of the same component, so an item may also take
-        # its label's label. Chains then shorten geometrically instead of by one hop per round.
-        via = stepped.select(F.col("_i").alias("_j"), F.col("_l").alias("_jl"))
-        jumped = stepped.join(via, F.col("_l") == F.col("_j"), "left").select(
-            "_i", "_old", F.least(F.col("_l"), F.coalesce(F.col("_jl"), F.col("_l"))).alias("_l"))
-        nxt = jumped.select("_i", "_l", (F.col("_l") < F.col("_old")).alias("_moved")).checkpoint()
-        moved = nxt.filter("_moved").count()
-        labels = nxt.select("_i", "_l")
-        if moved == 0:
-            return labels.select(F.col("_i").alias(item), F.col("_l").alias("label"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    """(item, label) for every item with at least one edge; ``edges`` has columns ``item`` and ``hub``.
+
+    The label is the smallest item of the component.
+    """
+    e = written(edges.select(F.col(item).alias("_i"), F.col(hub).alias("_h")).distinct(), "component-edges")
+    firsts = e.groupBy("_h").agg(F.min("_i").alias("_f"))
+    links = e.join(firsts, "_h").filter("_i <> _f").select(*_links("_i", "_f")).distinct()
+    rounds: list[DataFrame] = []
+    while not (links := written(links, "component-links")).isEmpty():
+        if len(rounds) == max_rounds:
+            raise RuntimeError(f"components still linked after {max_rounds} rounds")
+        place = F.lit(len(rounds))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.withColumn("_o", F.xxhash64("b", place)).groupBy("a").agg(
+            F.min_by("b", "_o").alias("_b"), F.min("_o").alias("_o"))
+        moves = written(first.select("a", F.when(F.col("_o") < F.xxhash64("a", place), F.col("_b")).otherwise(
+            F.col("a")).alias("to")), "component-moves")
+        rounds.append(moves)
+        links = links.join(moves.select("a", F.col("to").alias("_a")), "a").join(
+            moves.select(F.col("a").alias("b"), F.col("to").alias("_b")), "b").filter("_a <> _b").select(
+            *_links("_a", "_b")).distinct()
+    items = e.select("_i").distinct()
+    if not rounds:
+        return items.select(F.col("_i").alias(item), F.col("_i").alias("label"))
+    last = rounds.pop()
+    while rounds:
+        further = last.select(F.col("a").alias("to"), F.col("to").alias("_to"))
+        last = rounds.pop().join(further, "to", "left").select("a", F.coalesce("_to", "to").alias("to"))
+    ends = written(items.join(last, F.col("_i") == F.col("a"), "left").select("_i", F.coalesce("to", "_i").alias("_r")),
+                   "component-ends")
+    labels = ends.groupBy("_r").agg(F.min("_i").alias("label"))
+    return written(ends.join(labels, ends["_r"].eqNullSafe(labels["_r"])).select(F.col("_i").alias(item), "label"), "components")

@@ -64,6 +64,21 @@ def test_near_copy_groups_equal_all_pairs(spark, texts, size, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_only_sets_that_are_much_alike_meet_in_lists(percent):
+    rng = np.random.default_rng(3)
+    base = rng.choice(2**47, 300, replace=False).astype(np.uint64)
+
+    def lists(kept):
+        other = np.concatenate([base[:kept], rng.choice(2**47, 300 - kept, replace=False).astype(np.uint64) + np.uint64(2**47)])
+        found = np.concatenate([np.sort(base), np.sort(other)])
+        keys, cuts = near_copies.part_keys(found, np.ones(600, bool), np.array([0, 300, 600]), percent)
+        return set(keys[:cuts[1]].tolist()) & set(keys[cuts[1]:].tolist())
+
+    assert all(lists(-(-300 * 2 * percent // (100 + percent))) for _ in range(50))
+    assert sum(bool(lists(30)) for _ in range(50)) < 25
+
+
 def test_larger_texts_get_more_cells_for_their_shingles(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SEEN_BITS", (14, 32))
     monkeypatch.setattr(near_copies, "CELL_BITS", 14)
