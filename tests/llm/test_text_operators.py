@@ -4,12 +4,14 @@ import random
 import re
 from collections import Counter
 from math import log
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from slotcast.llm import near_copies, repeats
+from slotcast.llm import likeness, near_copies, repeats
+from slotcast.llm.bit_tables import TABLE_BITS
 from slotcast.llm.contamination import benchmark_matches
 from slotcast.llm.likeness import score_likeness
 from slotcast.llm.mixing import mix_sources
@@ -185,6 +187,16 @@ def test_models_tell_held_out_texts_apart(spark):
     assert scores[400] is None and scores[401] is None
 
 
+def test_counts_of_a_block_are_asked_for_in_small_parts():
+    rng = random.Random(5)
+    texts = pa.array([" ".join(f"w{rng.randrange(10**6)}" for _ in range(1000)) for _ in range(20)])
+    block = pa.RecordBatch.from_arrays([pa.array([0] * 20), texts, pa.array([True, False] * 10)], ["block", "text", "good"])
+    every = SimpleNamespace(value=np.full(1 << (TABLE_BITS - 3), 255, np.uint8))
+    asked = list(likeness._requests(256, every)(iter([block])))
+    assert sorted(s for b in asked for s in b["slice"].to_pylist()) == list(range(256))
+    assert max(b.nbytes for b in asked) < sum(b.nbytes for b in asked) / 8
+
+
 def test_likeness_counts_all_frequent_words_and_their_pairs(spark):
     rng = random.Random(5)
     drawn = [*range(60_000)] * 3 + [*range(20)] * 1000 + [*range(60_000, 70_000)]
