@@ -59,6 +59,16 @@ def test_forecast_equals_eligible_devices(spark, sf0001, monkeypatch, devices, t
     assert got == want and any(n for n, _ in want.values())
 
 
+def test_segment_target_is_one_row_for_all_slots_and_dates(spark, sf0001):
+    """Counting a device takes its own targets only, so more slots or dates must not give more of them."""
+    cat = Catalog(spark, sf0001)
+    many, few = DateRange.of("2024-01-01", "2024-03-31"), DateRange.of("2024-03-10", "2024-03-11")
+    targets = forecast.segment_targets(cat, many)
+    assert targets.count() == targets.select("seg_id", "menu_id", "target").distinct().count() > 0
+    got = [set(map(tuple, forecast.segment_reach_forecast(cat, d).filter("save_date IN ('20240310', '20240311')").collect())) for d in (many, few)]
+    assert got[0] == got[1] and any(r[2] for r in got[0])
+
+
 def test_forecast_without_slots_is_zero(spark):
     out = forecast.segment_reach_forecast(catalog(spark, []), DateRange.of("2024-01-01", "2024-01-02")).collect()
     assert sorted(map(tuple, out)) == [(d, s, 0, 0) for d in ("20240101", "20240102") for s in (1, 3)]
