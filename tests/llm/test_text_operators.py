@@ -237,6 +237,15 @@ def test_likeness_counts_all_frequent_words_and_their_pairs(spark):
             assert row.target_loss == pytest.approx(loss(own, 1, less))
 
 
+def test_likeness_shuffles_texts_once(spark):
+    ids = spark.createDataFrame([(0,)], "doc_id long")
+    scores = score_likeness(documents(spark, ["one two three", "two three four"]), ids)
+    assert scores.count() == len(scores.collect()) == 2
+    plan = scores._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    shuffled = [line for line in plan.splitlines() if "ReusedExchange [" in line and "text#" in line]
+    assert len(shuffled) == 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
